@@ -54,12 +54,12 @@ def resolved_routes(routes: DataFrame, versions: DataFrame) -> DataFrame:
         "hi", F.col("cum") / F.lit(100.0))
     prod = highest_in_stage(versions, PRODUCTION, "prod_version", "prod_run").select("model_name", "prod_version")
     latest = versions.groupBy("model_name").agg(F.max("version").alias("latest_version"))
-    known = versions.select("model_name", F.col("version").alias("pinned_version")).distinct()
+    known = versions.select("model_name", F.col("version").alias("pinned"),
+                            F.col("version").alias("pinned_version")).distinct()
     pinned = F.when(F.col("target").rlike("^[0-9]+$"), F.col("target").try_cast("bigint"))
     r = (r.withColumn("pinned", pinned)
          .join(prod, "model_name", "left").join(latest, "model_name", "left")
-         .join(known, (r.model_name == known.model_name) & (F.col("pinned") == known.pinned_version), "left")
-         .drop(known.model_name))
+         .join(known, ["model_name", "pinned"], "left"))
     version = (F.when(F.col("target") == "production", F.col("prod_version"))
                .when(F.col("target") == "latest", F.col("latest_version"))
                .otherwise(F.col("pinned_version")))
@@ -95,12 +95,13 @@ def route_validation(routes: DataFrame, versions: DataFrame) -> DataFrame:
     """Per model with routes: total share and the problems that block deployment."""
     r = routes.dropDuplicates(["model_name", "target"])
     numeric = F.col("target").rlike("^[0-9]+$")
-    known = versions.select("model_name", F.col("version").alias("known_version")).distinct()
+    known = versions.select("model_name", F.col("version").alias("pinned"),
+                            F.col("version").alias("known_version")).distinct()
     has_prod = versions.where(F.col("stage") == PRODUCTION).select("model_name").distinct() \
         .withColumn("has_production", F.lit(True))
     has_any = versions.select("model_name").distinct().withColumn("has_versions", F.lit(True))
     r = r.withColumn("pinned", F.when(numeric, F.col("target").try_cast("bigint")))
-    r = r.join(known, (r.model_name == known.model_name) & (r.pinned == known.known_version), "left").drop(known.model_name)
+    r = r.join(known, ["model_name", "pinned"], "left")
     per_model = r.groupBy("model_name").agg(
         F.sum("traffic_percentage").cast("bigint").alias("total_percentage"),
         F.max(~F.col("target").isin("production", "latest") & ~numeric).alias("bad_target"),
