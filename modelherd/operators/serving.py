@@ -72,8 +72,13 @@ def route_requests(requests: DataFrame, routes: DataFrame, versions: DataFrame,
     A request takes the first route (by target text) whose running share exceeds u;
     target and version are null when the model has no routes or u is not covered.
     """
+    return route_with(requests, resolved_routes(routes, versions), seed)
+
+
+def route_with(requests: DataFrame, resolved: DataFrame, seed: int = 42) -> DataFrame:
+    """:func:`route_requests` with routes already resolved by :func:`resolved_routes`."""
     reqs = distinct_requests(requests).withColumn("u", keyed_uniform("request_id", seed))
-    rr = resolved_routes(routes, versions).withColumnRenamed("model_name", "route_model")
+    rr = resolved.withColumnRenamed("model_name", "route_model")
     cond = ((reqs.model_name == rr.route_model) & (reqs.u >= rr.lo) & (reqs.u < rr.hi))
     joined = reqs.join(rr, cond, "left")
     return joined.select(*requests.columns, "target", "version")
@@ -162,8 +167,14 @@ def score_requests(requests: DataFrame, prod_coefs: DataFrame, features: Sequenc
 def serve(requests: DataFrame, routes: DataFrame, versions: DataFrame, coefficients: DataFrame,
           features: Sequence[str] = FEATURES, seed: int = 42) -> DataFrame:
     """Route each distinct request, score it with the routed version and shape the inference-log row."""
-    routed = route_requests(requests, routes, versions, seed)
-    vc = version_coefficients(versions, coefficients, features)
+    return serve_with(requests, resolved_routes(routes, versions), version_coefficients(versions, coefficients, features),
+                      features, seed)
+
+
+def serve_with(requests: DataFrame, resolved: DataFrame, vc: DataFrame, features: Sequence[str] = FEATURES,
+               seed: int = 42) -> DataFrame:
+    """:func:`serve` with a fixed routing table and per-version coefficients, as a stream uses them."""
+    routed = route_with(requests, resolved, seed)
     rows = routed.withColumn("records", request_records("payload"))
     joined = rows.join(vc, ["model_name", "version"], "left")
     scored = _score(joined, features)
