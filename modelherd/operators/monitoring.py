@@ -115,28 +115,63 @@ def recent_performance(incoming: DataFrame, prod: DataFrame, coefs: DataFrame,
     )
 
 
-def performance_degradation(models: DataFrame, prod: DataFrame, recent: DataFrame,
-                            settings: DataFrame | None = None) -> DataFrame:
-    """Relative rise of recent RMSE over the RMSE recorded at training, and the degraded flag.
+def degradation_columns(prod_version: Column, baseline: Column, recent: Column, threshold: Column):
+    """(degradation, degraded): relative RMSE rise and the flag.
 
     True without a production version; false when either RMSE is missing or zero;
-    otherwise strictly above the model's threshold (0.05 by default).
+    otherwise strictly above the threshold.
     """
+    degradation = F.when(baseline != 0, F.try_divide(recent - baseline, baseline))
+    degraded = (F.when(prod_version.isNull(), F.lit(True))
+                .when(baseline.isNull() | recent.isNull() | (baseline == 0) | (recent == 0), F.lit(False))
+                .otherwise(degradation > threshold))
+    return degradation, degraded
+
+
+def due_columns(last_trained: Column, interval: Column, as_of: datetime | None = None):
+    """(age_days, due): whole days since training and whether the interval has passed (true if never trained)."""
+    age = whole_days_between(last_trained, as_of_literal(as_of))
+    due = F.when(last_trained.isNull(), F.lit(True)).otherwise(age >= interval)
+    return age, due
+
+
+def decision_columns(has_new_data: Column, drift: Column, degraded: Column, due: Column):
+    """(retrain, reasons): new data is required; reasons list the true signals in a fixed order."""
+    reasons = F.array_compact(F.array(
+        F.when(drift, F.lit("drift")),
+        F.when(degraded, F.lit("degradation")),
+        F.when(due, F.lit("schedule")),
+    ))
+    return has_new_data & (drift | degraded | due), reasons
+
+
+def _with_settings(base: DataFrame, settings: DataFrame | None) -> DataFrame:
+    if settings is None:
+        return (base.withColumn("performance_threshold", F.lit(None).cast("double"))
+                .withColumn("retrain_interval_days", F.lit(None).cast("int")))
+    return base.join(settings.select("model_name", "performance_threshold", "retrain_interval_days"),
+                     "model_name", "left")
+
+
+def _perf_threshold() -> Column:
+    return F.coalesce(F.col("performance_threshold"), F.lit(DEFAULT_PERFORMANCE_THRESHOLD))
+
+
+def _interval() -> Column:
+    return F.coalesce(F.col("retrain_interval_days"), F.lit(DEFAULT_INTERVAL_DAYS)).cast("int")
+
+
+def performance_degradation(models: DataFrame, prod: DataFrame, recent: DataFrame,
+                            settings: DataFrame | None = None) -> DataFrame:
+    """Relative rise of recent RMSE over the RMSE recorded at training, and the degraded flag."""
     base = models.select("model_name").distinct().join(
         prod.select("model_name", F.col("version").alias("prod_version"), F.col("rmse").alias("baseline_rmse")),
         "model_name", "left").join(recent.select("model_name", "recent_rmse"), "model_name", "left")
-    if settings is not None:
-        base = base.join(settings.select("model_name", "performance_threshold"), "model_name", "left")
-        threshold = F.coalesce(F.col("performance_threshold"), F.lit(DEFAULT_PERFORMANCE_THRESHOLD))
-    else:
-        threshold = F.lit(DEFAULT_PERFORMANCE_THRESHOLD)
-    b, r = F.col("baseline_rmse"), F.col("recent_rmse")
-    degradation = F.when(b != 0, F.try_divide(r - b, b))
-    degraded = (F.when(F.col("prod_version").isNull(), F.lit(True))
-                .when(b.isNull() | r.isNull() | (b == 0) | (r == 0), F.lit(False))
-                .otherwise(degradation > threshold))
+    base = _with_settings(base, settings)
+    degradation, degraded = degradation_columns(F.col("prod_version"), F.col("baseline_rmse"), F.col("recent_rmse"),
+                                                _perf_threshold())
     return base.select("model_name", "baseline_rmse", "recent_rmse", degradation.alias("degradation"),
-                       threshold.alias("threshold"), degraded.alias("degraded"))
+                       _perf_threshold().alias("threshold"), degraded.alias("degraded"))
 
 
 def retrain_due(models: DataFrame, prod: DataFrame, settings: DataFrame | None = None,
@@ -144,17 +179,42 @@ def retrain_due(models: DataFrame, prod: DataFrame, settings: DataFrame | None =
     """Whole days since each model's production training and whether scheduled retraining is due."""
     base = models.select("model_name").distinct().join(
         prod.select("model_name", F.col("trained_at").alias("last_trained")), "model_name", "left")
-    if settings is not None:
-        base = base.join(settings.select("model_name", "retrain_interval_days"), "model_name", "left")
-        interval = F.coalesce(F.col("retrain_interval_days"), F.lit(DEFAULT_INTERVAL_DAYS))
-    else:
-        interval = F.lit(DEFAULT_INTERVAL_DAYS)
-    age = whole_days_between("last_trained", as_of_literal(as_of))
-    due = F.when(F.col("last_trained").isNull(), F.lit(True)).otherwise(age >= interval)
-    return base.select("model_name", "last_trained", age.alias("age_days"), interval.cast("int").alias("interval_days"),
+    base = _with_settings(base, settings)
+    age, due = due_columns(F.col("last_trained"), _interval(), as_of)
+    return base.select("model_name", "last_trained", age.alias("age_days"), _interval().alias("interval_days"),
                        due.alias("due"))
 
 
+def monitor_frame(models: DataFrame, prod: DataFrame, settings: DataFrame | None, new_data: DataFrame,
+                  drift: DataFrame, recent: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every monitoring signal of every model in ``models``, joined once.
+
+    Columns: model_name, production_version, baseline_rmse, recent_rmse, degradation,
+    degraded, last_trained, age_days, interval_days, due, has_new_data, new_rows,
+    drift_score, drift, retrain, reasons. Each per-model input is joined exactly once,
+    so queries that report several signals share one plan.
+    """
+    base = (models.select("model_name").distinct()
+            .join(prod.select("model_name", F.col("version").alias("production_version"),
+                              F.col("rmse").alias("baseline_rmse"), F.col("trained_at").alias("last_trained")),
+                  "model_name", "left")
+            .join(recent.select("model_name", "recent_rmse"), "model_name", "left")
+            .join(new_data.select("model_name", "new_rows", "has_new_data"), "model_name", "left")
+            .join(drift.select("model_name", "drift_score", F.col("drift").alias("drift_flag")), "model_name", "left"))
+    base = _with_settings(base, settings)
+    degradation, degraded = degradation_columns(F.col("production_version"), F.col("baseline_rmse"),
+                                                F.col("recent_rmse"), _perf_threshold())
+    age, due = due_columns(F.col("last_trained"), _interval(), as_of)
+    framed = base.select(
+        "model_name", "production_version", "baseline_rmse", "recent_rmse", degradation.alias("degradation"),
+        degraded.alias("degraded"), "last_trained", age.alias("age_days"), _interval().alias("interval_days"),
+        due.alias("due"), F.coalesce(F.col("has_new_data"), F.lit(False)).alias("has_new_data"),
+        F.coalesce(F.col("new_rows"), F.lit(0)).cast("bigint").alias("new_rows"), "drift_score",
+        F.coalesce(F.col("drift_flag"), F.lit(False)).alias("drift"))
+    retrain, reasons = decision_columns(F.col("has_new_data"), F.col("drift"), F.col("degraded"), F.col("due"))
+    return framed.withColumn("retrain", retrain).withColumn("reasons", reasons)
+
+
 def retrain_decision(models: DataFrame, new_data: DataFrame, drift: DataFrame, degradation: DataFrame,
                      due: DataFrame) -> DataFrame:
     """retrain = has_new_data and (drift or degraded or due); reasons lists the true signals."""
@@ -164,17 +224,13 @@ def retrain_decision(models: DataFrame, new_data: DataFrame, drift: DataFrame, d
          .join(degradation.select("model_name", "degraded"), "model_name", "left")
          .join(due.select("model_name", "due"), "model_name", "left"))
     flags = {k: F.coalesce(F.col(k), F.lit(False)) for k in ("has_new_data", "drift", "degraded", "due")}
-    reasons = F.array_compact(F.array(
-        F.when(flags["drift"], F.lit("drift")),
-        F.when(flags["degraded"], F.lit("degradation")),
-        F.when(flags["due"], F.lit("schedule")),
-    ))
-    retrain = flags["has_new_data"] & (flags["drift"] | flags["degraded"] | flags["due"])
+    retrain, reasons = decision_columns(flags["has_new_data"], flags["drift"], flags["degraded"], flags["due"])
     return j.select("model_name", *[flags[k].alias(k) for k in ("has_new_data", "drift", "degraded", "due")],
                     retrain.alias("retrain"), reasons.alias("reasons"))
 
 
 __all__ = [
     "current_monitor_settings", "late_rows_report", "new_data_check", "new_records", "normalise_label",
-    "performance_degradation", "recent_performance", "retrain_decision", "retrain_due", "score_with",
+    "monitor_frame", "performance_degradation", "recent_performance", "retrain_decision", "retrain_due",
+    "score_with",
 ]

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelherd.operators import registry, serving
+from modelherd.operators import serving
 from modelherd.plans.monitor import Signals
 
 
@@ -16,17 +16,10 @@ def model_health_report(spark: SparkSession, root: str, as_of: datetime | None =
     error rate, and the retraining decision."""
     s = Signals(spark, root)
     t = s.t
-    models = t.runs.select("model_name").distinct()
-    prod = registry.production_baseline(t.runs, t.versions).select("model_name", F.col("version").alias("production_version"))
     served = serving.serve(t.requests, t.routes, t.versions, t.coefficients)
     traffic = served.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "error").alias("errors"))
-    out = (models.join(prod, "model_name", "left")
-           .join(s.due(as_of).select("model_name", "age_days"), "model_name", "left")
-           .join(s.drift_score().select("model_name", "drift_score"), "model_name", "left")
-           .join(s.degradation().select("model_name", "degraded"), "model_name", "left")
-           .join(traffic, "model_name", "left")
-           .join(s.decision(as_of).select("model_name", "retrain"), "model_name", "left"))
+    out = s.frame(as_of).join(traffic, "model_name", "left")
     requests = F.coalesce(F.col("requests"), F.lit(0)).cast("bigint")
     return out.select("model_name", "production_version", "age_days", "drift_score", "degraded",
                       requests.alias("requests"), F.when(requests > 0, F.col("errors") / requests).alias("error_rate"),

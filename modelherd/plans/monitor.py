@@ -66,9 +66,14 @@ class Signals:
     def due(self, as_of: datetime | None = None) -> DataFrame:
         return monitoring.retrain_due(self.t.runs, self.prod, self.settings, as_of)
 
+    def frame(self, as_of: datetime | None = None) -> DataFrame:
+        """All signals of every model in runs, each computed once (see ``monitor_frame``)."""
+        return monitoring.monitor_frame(self.t.runs, self.prod, self.settings, self.new_data(), self.drift_score(),
+                                        self.recent(), as_of)
+
     def decision(self, as_of: datetime | None = None) -> DataFrame:
-        return monitoring.retrain_decision(self.t.runs, self.new_data(), self.drift_score(), self.degradation(),
-                                           self.due(as_of))
+        return self.frame(as_of).select("model_name", "has_new_data", "drift", "degraded", "due", "retrain",
+                                        "reasons")
 
 
 def new_records(spark: SparkSession, root: str) -> DataFrame:
