@@ -35,6 +35,16 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def source_of(root: str, name: str) -> tuple[str, str]:
-    """Folder and file-name filter that select table ``name`` of a folder of Parquet tables."""
+def source_of(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter that select table ``name`` of a folder of Parquet tables.
+
+    A table stored as a folder of part files is streamed file by file; a table stored
+    as one file is selected from its parent folder by name.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
     return root.rstrip("/"), f"{name}.parquet"

@@ -25,7 +25,7 @@ def stream_new_data_counts(spark: SparkSession, root: str, out: str | None = Non
     state = out or fresh_dir(spark, "stream-counts")
     table_overwrite(Signals(spark, root).cutoffs.select("model_name", "cutoff"), f"{state}/cutoffs")
     cutoffs = spark.read.parquet(f"{state}/cutoffs")
-    folder, glob = source_of(root, "incoming")
+    folder, glob = source_of(spark, root, "incoming")
     rows = file_stream(spark, folder, INCOMING, glob, max_files_per_trigger)
     counts = (rows.join(cutoffs, "model_name", "left").groupBy("model_name")
               .agg(F.count_if(is_new()).cast("bigint").alias("new_rows")))

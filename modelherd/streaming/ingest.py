@@ -12,6 +12,7 @@ landed. ``compact`` writes the merged table as a new snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from modelherd.operators import quality
 from modelherd.session import fresh_dir
@@ -44,7 +45,7 @@ def observations_view(spark: SparkSession, base: DataFrame, state: str) -> DataF
 
 def quarantine_view(spark: SparkSession, state: str) -> DataFrame:
     path = f"{state}/quarantine"
-    schema = INCOMING.add("reason", "string")
+    schema = T.StructType([*INCOMING.fields, T.StructField("reason", T.StringType())])
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -61,7 +62,7 @@ def stream_ingest_incoming(spark: SparkSession, root: str, out: str | None = Non
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the incoming table as a stream and return the observations table once all rows are in."""
     state = out or fresh_dir(spark, "stream-ingest")
-    folder, glob = source_of(root, "incoming")
+    folder, glob = source_of(spark, root, "incoming")
     landed = file_stream(spark, folder, INCOMING, glob, max_files_per_trigger)
     run_available(start_ingest(spark, landed, state))
     base = spark.read.schema(OBSERVATIONS).parquet(table_path(root, "observations"))

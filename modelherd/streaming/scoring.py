@@ -59,7 +59,7 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
 def score_stream_to_log(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None = None) -> str:
     """Run the scoring stream over the requests table; returns the inference-log path."""
     routes, coefs = freeze_serving_config(spark, root, state)
-    folder, glob = source_of(root, "requests")
+    folder, glob = source_of(spark, root, "requests")
     stream = file_stream(spark, folder, REQUESTS, glob, max_files_per_trigger)
     log = f"{state}/inference_log"
     run_available(start_scoring(spark, stream, routes, coefs, log, f"{state}/_checkpoint_scoring"))

@@ -113,7 +113,7 @@ def combine_moments(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _current_stream(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None,
                     cutoffs: DataFrame) -> DataFrame:
     """Incoming rows, as a stream, of models with a cut-off, after it and at most one day late."""
-    folder, glob = source_of(root, "incoming")
+    folder, glob = source_of(spark, root, "incoming")
     rows = file_stream(spark, folder, INCOMING, glob, max_files_per_trigger)
     on_time = (F.unix_micros("arrived_ts") - F.unix_micros("event_ts")) <= F.lit(LATE_AFTER)
     return (rows.join(cutoffs, "model_name", "inner")
