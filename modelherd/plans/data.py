@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelherd.operators import quality, splits
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_overwrite
+from modelherd.sources.sinks import materialize, table_overwrite
 from modelherd.sources.tables import FEATURES, Tables
 
 
@@ -24,8 +24,7 @@ def merge_incoming_upsert(spark: SparkSession, root: str, out: str | None = None
     t = Tables(spark, root)
     merged = quality.merge_upserts(t.observations, t.incoming)
     path = f"{out or fresh_dir(spark, 'observations')}/observations"
-    table_overwrite(merged, path)
-    return spark.read.parquet(path)
+    return materialize(merged, path)
 
 
 def clean_observations(spark: SparkSession, root: str) -> DataFrame:

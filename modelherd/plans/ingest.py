@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from modelherd.operators import quality
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_exists, table_overwrite
+from modelherd.sources.sinks import materialize, table_exists, table_overwrite
 from modelherd.sources.tables import FEATURES, INCOMING, LABEL, OBSERVATIONS, table_path
 from modelherd.sources.versions import latest_snapshot, next_snapshot
 
@@ -57,14 +57,14 @@ def ingest(spark: SparkSession, landed: DataFrame, base_observations: DataFrame,
     table_overwrite(rows, f"{work}/landed")
     rows = spark.read.schema(INCOMING).parquet(f"{work}/landed")
     report = landing_report(rows)
-    table_overwrite(report, f"{work}/report")
+    report = materialize(report, f"{work}/report")
     quality.quarantine_rows(rows).write.mode("append").parquet(f"{state}/quarantine")
     current = latest_snapshot(spark, f"{state}/observations")
     base = spark.read.parquet(current) if current else base_observations
     merged = quality.merge_upserts(base, rows)
     table_overwrite(merged, next_snapshot(spark, f"{state}/observations"))
     rows.select("source_file").distinct().write.mode("append").parquet(ledger)
-    return spark.read.parquet(f"{work}/report")
+    return report
 
 
 def ingest_incoming_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

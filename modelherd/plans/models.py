@@ -9,7 +9,7 @@ from modelherd.functions.metrics import regression_aggregates
 from modelherd.operators import fitting, quality, registry, scoring
 from modelherd.operators.splits import TEST, TRAIN, with_split
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_overwrite
+from modelherd.sources.sinks import materialize, table_overwrite
 from modelherd.sources.tables import FEATURES, LABEL, Tables
 
 
@@ -38,8 +38,7 @@ def batch_score_incoming(spark: SparkSession, root: str, out: str | None = None)
     coefs = registry.production_coefficients(t.versions, t.coefficients)
     scored = scoring.batch_score(t.incoming, coefs).select("obs_id", "model_name", "version", "event_ts", "prediction")
     path = f"{out or fresh_dir(spark, 'scored')}/scored_incoming"
-    table_overwrite(scored, path)
-    return spark.read.parquet(path)
+    return materialize(scored, path)
 
 
 def save_models(coefs: DataFrame, path: str) -> None:
@@ -121,7 +120,6 @@ def notebook_ols_training(spark: SparkSession, root: str, out: str | None = None
     scored = scoring.predict(test, fits.select("model_name", "features", "weights", "intercept"), keep=())
     preds = scored.select("model_name", "obs_id", F.array(*FEATURES).alias("features"), LABEL, "prediction")
     path = f"{out or fresh_dir(spark, 'notebook')}/predictions"
-    table_overwrite(preds, path, partition_by=["model_name"])
-    written = spark.read.parquet(path)
+    written = materialize(preds, path, partition_by=["model_name"])
     m = written.groupBy("model_name").agg(*regression_aggregates(LABEL, "prediction", ("n_test", "rmse", "mae", "r2")))
     return m.where(F.col("n_test") >= 2).select("model_name", "rmse", "r2", "n_test")

@@ -12,7 +12,7 @@ from modelherd.functions.columns import utc_day
 from modelherd.operators import drift as drift_ops
 from modelherd.operators import monitoring, profiles, registry
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_overwrite
+from modelherd.sources.sinks import materialize, table_overwrite
 from modelherd.sources.tables import FEATURES, Tables
 
 
@@ -106,11 +106,9 @@ def profile_incremental_merge(spark: SparkSession, root: str, out: str | None =
     """
     t = Tables(spark, root)
     folder = out or fresh_dir(spark, "profile")
-    table_overwrite(profiles.feature_profile(t.observations), f"{folder}/profile")
-    stored = spark.read.parquet(f"{folder}/profile")
+    stored = materialize(profiles.feature_profile(t.observations), f"{folder}/profile")
     addition = profiles.feature_profile(t.incoming)
-    table_overwrite(profiles.merge_profiles(stored, addition), f"{folder}/profile_updated")
-    return spark.read.parquet(f"{folder}/profile_updated")
+    return materialize(profiles.merge_profiles(stored, addition), f"{folder}/profile_updated")
 
 
 def baseline_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -118,16 +116,15 @@ def baseline_snapshot(spark: SparkSession, root: str, out: str | None = None) ->
     s = Signals(spark, root)
     folder = out or fresh_dir(spark, "baseline")
     rows = profiles.baseline_rows(s.t.observations, s.cutoffs).drop("cutoff")
-    table_overwrite(rows, f"{folder}/rows", partition_by=["run_id"])
-    stored_rows = spark.read.parquet(f"{folder}/rows")
+    stored_rows = materialize(rows, f"{folder}/rows", partition_by=["run_id"])
     prof = profiles.feature_profile(stored_rows, FEATURES, by=("model_name", "run_id"))
     grid = s.cutoffs.where(F.col("cutoff").isNotNull()).select(
         "model_name", "run_id", F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"))
     full = grid.join(prof, ["model_name", "run_id", "feature"], "left").select(
         "model_name", "run_id", "feature", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         "mean", "stddev")
-    table_overwrite(full, f"{folder}/profile", partition_by=["run_id"])
-    return spark.read.parquet(f"{folder}/profile").select("model_name", "run_id", "feature", "n", "mean", "stddev")
+    return materialize(full, f"{folder}/profile", partition_by=["run_id"]).select(
+        "model_name", "run_id", "feature", "n", "mean", "stddev")
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:

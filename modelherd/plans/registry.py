@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelherd.operators import registry
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_overwrite, write_json_lines
+from modelherd.sources.sinks import materialize, table_overwrite, write_json_lines
 from modelherd.sources.tables import Tables
 
 
@@ -16,8 +16,7 @@ def register_versions(spark: SparkSession, root: str, out: str | None = None) ->
     t = Tables(spark, root)
     new = registry.register_versions(t.runs, t.versions)
     folder = out or fresh_dir(spark, "registry")
-    table_overwrite(new, f"{folder}/registered")
-    added = spark.read.parquet(f"{folder}/registered")
+    added = materialize(new, f"{folder}/registered")
     snapshot = t.versions.select("model_name", "version", "run_id", "stage").unionByName(added)
     table_overwrite(snapshot, f"{folder}/versions")
     return added
@@ -44,8 +43,7 @@ def stage_transition(spark: SparkSession, root: str, out: str | None = None) ->
     """Registry snapshot after promotion, written to a new folder and read back."""
     t = Tables(spark, root)
     path = f"{out or fresh_dir(spark, 'registry')}/versions"
-    table_overwrite(registry.stage_transition(t.runs, t.versions), path)
-    return spark.read.parquet(path)
+    return materialize(registry.stage_transition(t.runs, t.versions), path)
 
 
 def best_run_per_model(spark: SparkSession, root: str) -> DataFrame:

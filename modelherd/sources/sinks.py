@@ -41,3 +41,13 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], fm
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, replacing an earlier export at the same path."""
     df.write.mode("overwrite").json(path)
+
+
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` in the shared folder and read it back with the same schema.
+
+    This cuts the lineage (later actions read the written files instead of recomputing
+    the plan) and works for empty results, whose files carry no schema to infer.
+    """
+    table_overwrite(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
