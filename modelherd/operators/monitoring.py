@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from modelherd.functions.columns import all_finite, hours_between, normalise_label, whole_days_between, weight_of
 from modelherd.functions.columns import linear_prediction
+from modelherd.functions.joins import broadcast_if_small
 from modelherd.sources.tables import FEATURES, LABEL
 
 DEFAULT_AS_OF = datetime(2026, 2, 1, tzinfo=timezone.utc)
@@ -53,7 +54,7 @@ def current_monitor_settings(settings: DataFrame, features: Sequence[str] = FEAT
 
 def with_cutoff(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Attach each row's model cut-off (null when the model has no production training time)."""
-    return rows.join(cutoffs.select("model_name", "cutoff"), "model_name", "left")
+    return rows.join(broadcast_if_small(cutoffs.select("model_name", "cutoff")), "model_name", "left")
 
 
 def is_new(event_col: str = "event_ts") -> Column:
@@ -75,7 +76,7 @@ def new_data_check(incoming: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def late_rows_report(incoming: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Rows that landed after the cut-off but describe earlier events; monitoring never counts them."""
-    c = cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
+    c = broadcast_if_small(cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff"))
     late = (incoming.join(c, "model_name", "inner")
             .where((F.col("arrived_ts") > F.col("cutoff")) & (F.col("event_ts") <= F.col("cutoff"))))
     return late.groupBy("model_name").agg(
@@ -90,7 +91,7 @@ def score_with(df: DataFrame, coefs: DataFrame, features: Sequence[str] = FEATUR
     """Join per-model coefficients (model_name, features, weights, intercept) and add the prediction."""
     c = coefs.select("model_name", *[weight_of("features", "weights", f).alias(f"__w_{f}") for f in features],
                      F.col("intercept").alias("__b"), *[x for x in coefs.columns if x == "version"])
-    j = df.join(c, "model_name", "inner")
+    j = df.join(broadcast_if_small(c), "model_name", "inner")
     pred = linear_prediction("__b", {f: f"__w_{f}" for f in features}, {f: f for f in features})
     return j.withColumn(out, pred).drop("__b", *[f"__w_{f}" for f in features])
 
@@ -105,7 +106,7 @@ def recent_performance(incoming: DataFrame, prod: DataFrame, coefs: DataFrame,
     models = (prod.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
               .join(coefs.select("model_name", "version", "features", "weights", "intercept"), "model_name", "inner"))
     rows = (incoming.where(all_finite([*features, label]))
-            .join(models.select("model_name", "cutoff"), "model_name", "inner")
+            .join(broadcast_if_small(models.select("model_name", "cutoff")), "model_name", "inner")
             .where(F.col("event_ts") > F.col("cutoff")))
     scored = score_with(rows, models.drop("cutoff", "version"), features)
     e = F.col(label) - F.col("prediction")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import finite_or_null
+from modelherd.functions.joins import broadcast_if_small
 from modelherd.sources.tables import FEATURES
 
 
@@ -70,7 +71,7 @@ def merge_profiles(stored: DataFrame, addition: DataFrame, by: Sequence[str] = (
 
 def baseline_rows(observations: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Each production model's rows at or before its cut-off (the data of its training)."""
-    c = cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "run_id", "cutoff")
+    c = broadcast_if_small(cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "run_id", "cutoff"))
     return observations.join(c, "model_name", "inner").where(F.col("event_ts") <= F.col("cutoff"))
 
 

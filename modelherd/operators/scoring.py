@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import all_finite, linear_prediction, weight_of
+from modelherd.functions.joins import broadcast_if_small
 from modelherd.functions.metrics import regression_aggregates
 from modelherd.operators.splits import TEST, with_split
 from modelherd.sources.tables import FEATURES, LABEL
@@ -29,7 +30,7 @@ def predict(df: DataFrame, coefs: DataFrame, features: Sequence[str] = FEATURES,
 
     With ``finite_only`` the prediction is null when a feature is null or not finite.
     """
-    a = aligned(coefs, features, [*on, *keep])
+    a = broadcast_if_small(aligned(coefs, features, [*on, *keep]))
     j = df.join(a, list(on), "inner")
     pred = linear_prediction("intercept", {f: f"w_{f}" for f in features}, {f: f for f in features})
     if finite_only:
@@ -63,7 +64,7 @@ def residual_outliers(clean: DataFrame, prod_coefs: DataFrame, features: Sequenc
     """Rows whose absolute error is strictly above ``factor`` times their model's RMSE."""
     scored = predict(clean, prod_coefs, features, keep=()).withColumn("residual", F.col(label) - F.col("prediction"))
     rmse = scored.groupBy("model_name").agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("model_rmse"))
-    return (scored.join(rmse, "model_name", "inner")
+    return (scored.join(broadcast_if_small(rmse), "model_name", "inner")
             .where(F.abs(F.col("residual")) > F.lit(factor) * F.col("model_rmse"))
             .select("obs_id", "model_name", label, "prediction", "residual", "model_rmse"))
 
@@ -104,7 +105,7 @@ def input_examples(clean: DataFrame, prod_coefs: DataFrame, n: int = 100, featur
     every partition before the shuffle, so a large model sends at most ``n`` rows per
     partition to the final ranking.
     """
-    models = prod_coefs.select("model_name")
+    models = broadcast_if_small(prod_coefs.select("model_name"))
     rows = clean.join(models, "model_name", "left_semi")
     rank = F.row_number().over(Window.partitionBy("model_name").orderBy("obs_id"))
     top = rows.withColumn("rank", rank).where(F.col("rank") <= n).drop("rank")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import keyed_uniform, utc_day, utc_floor, weight_of, MICROS_PER_HOUR
+from modelherd.functions.joins import broadcast_if_small
 from modelherd.functions.payloads import NO_MODEL, payload_error, record_values, request_records
 from modelherd.operators.registry import PRODUCTION, highest_in_stage
 from modelherd.sources.tables import FEATURES
@@ -78,7 +79,7 @@ def route_requests(requests: DataFrame, routes: DataFrame, versions: DataFrame,
 def route_with(requests: DataFrame, resolved: DataFrame, seed: int = 42) -> DataFrame:
     """:func:`route_requests` with routes already resolved by :func:`resolved_routes`."""
     reqs = distinct_requests(requests).withColumn("u", keyed_uniform("request_id", seed))
-    rr = resolved.withColumnRenamed("model_name", "route_model")
+    rr = broadcast_if_small(resolved.withColumnRenamed("model_name", "route_model"))
     cond = ((reqs.model_name == rr.route_model) & (reqs.u >= rr.lo) & (reqs.u < rr.hi))
     joined = reqs.join(rr, cond, "left")
     return joined.select(*requests.columns, "target", "version")
@@ -160,7 +161,7 @@ def score_requests(requests: DataFrame, prod_coefs: DataFrame, features: Sequenc
     c = prod_coefs.select("model_name", "version",
                           *[weight_of("features", "weights", f).alias(f"w_{f}") for f in features], "intercept")
     rows = distinct_requests(requests).withColumn("records", request_records("payload"))
-    scored = _score(rows.join(c, "model_name", "left"), features)
+    scored = _score(rows.join(broadcast_if_small(c), "model_name", "left"), features)
     return scored.select("request_id", "model_name", "version", "status", "error", "predictions")
 
 
@@ -176,7 +177,7 @@ def serve_with(requests: DataFrame, resolved: DataFrame, vc: DataFrame, features
     """:func:`serve` with a fixed routing table and per-version coefficients, as a stream uses them."""
     routed = route_with(requests, resolved, seed)
     rows = routed.withColumn("records", request_records("payload"))
-    joined = rows.join(vc, ["model_name", "version"], "left")
+    joined = rows.join(broadcast_if_small(vc), ["model_name", "version"], "left")
     scored = _score(joined, features)
     return scored.select("request_id", "model_name", "ts", utc_day("ts").alias("date"), "target", "version",
                          "status", "error", "predictions", "latency_ms")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import utc_day
+from modelherd.functions.joins import broadcast_if_small
 from modelherd.operators import drift as drift_ops
 from modelherd.operators import monitoring, profiles, registry
 from modelherd.session import fresh_dir
@@ -45,7 +46,7 @@ class Signals:
 
     def current_rows(self) -> DataFrame:
         """Incoming rows of models with a cut-off, after it."""
-        c = self.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
+        c = broadcast_if_small(self.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff"))
         return self.t.incoming.join(c, "model_name", "inner").where(F.col("event_ts") > F.col("cutoff"))
 
     def feature_drift(self) -> DataFrame:
@@ -140,7 +141,7 @@ def drift_score(spark: SparkSession, root: str) -> DataFrame:
 def daily_drift_trend(spark: SparkSession, root: str) -> DataFrame:
     """Drift score of each model's incoming rows per UTC event day against its baseline."""
     s = Signals(spark, root)
-    models = s.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name")
+    models = broadcast_if_small(s.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name"))
     rows = s.t.incoming.join(models, "model_name", "left_semi").withColumn("day", utc_day("event_ts"))
     out = drift_ops.drift_by_window(s.baseline(), rows, "day")
     return out.select("model_name", "day", "n_rows", "drift_score", "features_used")
