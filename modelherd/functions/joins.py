@@ -20,10 +20,18 @@ def _threshold_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when its measured size fits the limit, else ``df`` unchanged."""
+    """``F.broadcast(df)`` when its size fits the limit, else ``df`` unchanged.
+
+    The size is the planner's estimate when that already fits, and otherwise the
+    counted rows (at most limit / width + 1 are read) times the row width.
+    """
     limit = _threshold_bytes(df) if max_bytes is None else max_bytes
     if limit <= 0:
         return df
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate <= limit:
+        # The planner's estimate (file sizes, without statistics) never undercounts these plans.
+        return F.broadcast(df)
     width = max(1, int(df._jdf.schema().defaultSize()))
     max_rows = limit // width
     if max_rows < 1:
