@@ -15,7 +15,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelherd.functions.columns import all_finite, hours_between, normalise_label, whole_days_between, weight_of
+from modelherd.functions.columns import (
+    all_finite, finite_or_null, hours_between, normalise_label, weight_of, whole_days_between,
+)
 from modelherd.functions.columns import linear_prediction
 from modelherd.functions.joins import broadcast_if_small
 from modelherd.sources.tables import FEATURES, LABEL
@@ -116,6 +118,40 @@ def recent_performance(incoming: DataFrame, prod: DataFrame, coefs: DataFrame,
     )
 
 
+def incoming_summary(incoming: DataFrame, cutoffs: DataFrame, coefs: DataFrame,
+                     features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """One pass over incoming rows giving, per model, what three monitoring signals need.
+
+    ``cutoffs`` holds (model_name, cutoff) and ``coefs`` the production coefficients.
+    Per model: ``new_rows`` (no cut-off, or event after it), the profile of each
+    feature over rows after a non-null cut-off (``n_i``, ``m_i``, ``s_i``), and the
+    squared-error sum and count of those rows that are labelled and finite, scored
+    with the production coefficients (``recent_n``, ``recent_sse``).
+    """
+    c = cutoffs.select("model_name", "cutoff").join(
+        coefs.select("model_name", *[weight_of("features", "weights", f).alias(f"__w_{f}") for f in features],
+                     F.col("intercept").alias("__b")), "model_name", "left")
+    j = incoming.join(broadcast_if_small(c), "model_name", "left")
+    after = F.col("cutoff").isNotNull() & (F.col("event_ts") > F.col("cutoff"))
+    pred = linear_prediction("__b", {f: f"__w_{f}" for f in features}, {f: f for f in features})
+    scorable = after & F.col("__b").isNotNull() & all_finite([*features, label])
+    err = F.when(scorable, F.col(label) - pred)
+    aggs = [F.count_if(is_new()).cast("bigint").alias("new_rows"),
+            F.count(err).cast("bigint").alias("recent_n"), F.sum(err * err).alias("recent_sse")]
+    for i, f in enumerate(features):
+        v = F.when(after, finite_or_null(f))
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
+    return j.groupBy("model_name").agg(*aggs)
+
+
+def summary_profile(summary: DataFrame, cutoffs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The current-rows profile (model_name, feature, n, mean, stddev) of models with a cut-off."""
+    parts = ", ".join(f"'{f}', n{i}, m{i}, s{i}" for i, f in enumerate(features))
+    models = cutoffs.where(F.col("cutoff").isNotNull()).select("model_name")
+    return summary.join(models, "model_name", "left_semi").selectExpr(
+        "model_name", f"stack({len(features)}, {parts}) AS (feature, n, mean, stddev)")
+
+
 def degradation_columns(prod_version: Column, baseline: Column, recent: Column, threshold: Column):
     """(degradation, degraded): relative RMSE rise and the flag.
 

@@ -68,9 +68,28 @@ class Signals:
         return monitoring.retrain_due(self.t.runs, self.prod, self.settings, as_of)
 
     def frame(self, as_of: datetime | None = None) -> DataFrame:
-        """All signals of every model in runs, each computed once (see ``monitor_frame``)."""
-        return monitoring.monitor_frame(self.t.runs, self.prod, self.settings, self.new_data(), self.drift_score(),
-                                        self.recent(), as_of)
+        """All signals of every model in runs (see ``monitor_frame``).
+
+        Incoming rows are read once: one aggregation per model yields the new-row
+        count, the current profile for drift and the recent squared errors. That
+        per-model summary and the production lookup are written once to the shared
+        folder, so every signal reads the same small tables instead of recomputing them.
+        """
+        scratch = fresh_dir(self.spark, "signals")
+        prod = materialize(self.prod, f"{scratch}/production")
+        cutoffs = prod.select("model_name", "run_id", "cutoff")
+        coefs = materialize(self.prod_coefs, f"{scratch}/coefficients")
+        summary = materialize(monitoring.incoming_summary(self.t.incoming, cutoffs, coefs), f"{scratch}/incoming")
+        settings = materialize(self.settings, f"{scratch}/settings")
+        new_data = summary.select("model_name", "new_rows", (F.col("new_rows") > 0).alias("has_new_data"))
+        current = monitoring.summary_profile(summary, cutoffs)
+        baseline = profiles.baseline_profile(self.t.observations, cutoffs)
+        drift = drift_ops.drift_score(drift_ops.compare_profiles(baseline, current), settings)
+        models = cutoffs.where(F.col("cutoff").isNotNull()).select("model_name").join(
+            coefs.select("model_name"), "model_name", "inner")
+        recent = models.join(summary, "model_name", "left").select(
+            "model_name", F.when(F.col("recent_n") > 0, F.sqrt(F.col("recent_sse") / F.col("recent_n"))).alias("recent_rmse"))
+        return monitoring.monitor_frame(self.t.runs, prod, settings, new_data, drift, recent, as_of)
 
     def decision(self, as_of: datetime | None = None) -> DataFrame:
         return self.frame(as_of).select("model_name", "has_new_data", "drift", "degraded", "due", "retrain",
