@@ -12,6 +12,7 @@ landed. ``compact`` writes the merged table as a new snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelherd.operators import quality
@@ -35,12 +36,25 @@ def start_ingest(spark: SparkSession, landed: DataFrame, state: str):
             .trigger(availableNow=True).start())
 
 
+def _compactions(spark: SparkSession, state: str) -> tuple[str | None, int]:
+    """Path of the newest compacted snapshot and the last batch id it holds (-1 if none)."""
+    marks = f"{state}/compactions"
+    if not table_exists(spark, marks):
+        return None, -1
+    last = spark.read.parquet(marks).orderBy(F.col("through_batch").desc()).first()
+    return last["snapshot"], last["through_batch"]
+
+
 def observations_view(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """The observations table: ``base`` merged with every upsert applied so far."""
+    """The observations table: the newest compacted snapshot (or ``base``) merged with the
+    upserts of the batches that came after it."""
+    snapshot, through = _compactions(spark, state)
+    start = spark.read.parquet(snapshot) if snapshot else base
     upserts = f"{state}/upserts"
     if not table_exists(spark, upserts):
-        return quality.merge_upserts(base, spark.createDataFrame([], INCOMING))
-    return quality.merge_upserts(base, spark.read.schema(INCOMING).parquet(upserts))
+        return quality.merge_upserts(start, spark.createDataFrame([], INCOMING))
+    newer = spark.read.parquet(upserts).where(F.col("batch_id") > through).select(*INCOMING.fieldNames())
+    return quality.merge_upserts(start, newer)
 
 
 def quarantine_view(spark: SparkSession, state: str) -> DataFrame:
@@ -52,9 +66,22 @@ def quarantine_view(spark: SparkSession, state: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, base: DataFrame, state: str) -> str:
-    """Write the merged observations as a new snapshot and return its path."""
+    """Write the merged observations as a new snapshot, record the last batch it holds, and
+    return its path; later reads merge only the batches after it."""
+    snapshot, done = _compactions(spark, state)
+    start = spark.read.parquet(snapshot) if snapshot else base
+    upserts = f"{state}/upserts"
+    through = done
+    newer = spark.createDataFrame([], INCOMING)
+    if table_exists(spark, upserts):
+        log = spark.read.parquet(upserts)
+        top = log.agg(F.max("batch_id")).first()[0]
+        through = done if top is None else int(top)
+        newer = log.where((F.col("batch_id") > done) & (F.col("batch_id") <= through)).select(*INCOMING.fieldNames())
     path = next_snapshot(spark, f"{state}/observations")
-    table_overwrite(observations_view(spark, base, state), path)
+    table_overwrite(quality.merge_upserts(start, newer), path)
+    spark.createDataFrame([(path, through)], "snapshot string, through_batch bigint") \
+        .write.mode("append").parquet(f"{state}/compactions")
     return path
 
 
