@@ -116,3 +116,10 @@ def input_examples(clean: DataFrame, prod_coefs: DataFrame, n: int = 100, featur
 def batch_score(df: DataFrame, prod_coefs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Score every row of models with production coefficients; null when a feature is not finite."""
     return predict(df, prod_coefs, features, finite_only=True)
+
+
+def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = "prediction",
+                       by: Sequence[str] = ()) -> DataFrame:
+    """n, RMSE, MAE and R-squared of ``prediction`` against ``label``, per group of ``by``, in one pass."""
+    aggs = regression_aggregates(label, prediction)
+    return scored.groupBy(*by).agg(*aggs) if by else scored.agg(*aggs)

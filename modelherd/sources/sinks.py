@@ -51,3 +51,19 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     table_overwrite(df, path, partition_by=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def predictions_sink(scored: DataFrame, path: str, features: list[str], label: str = "target",
+                     prediction: str = "prediction", fmt: str = "parquet",
+                     partition_by: list[str] | None = None) -> None:
+    """Replace ``<path>/predictions`` with (features array, label, prediction) rows.
+
+    The feature columns are packed into one ``array<double>`` so the file stays
+    readable by any format, including those that cannot hold Spark's vector type.
+    """
+    from pyspark.sql import functions as F
+
+    keep = list(partition_by or [])
+    out = scored.select(*keep, F.array(*[F.col(f).cast("double") for f in features]).alias("features"),
+                        label, prediction)
+    table_overwrite(out, f"{path}/predictions", fmt, partition_by=partition_by)

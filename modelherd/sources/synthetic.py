@@ -46,3 +46,11 @@ def synthetic_regression(spark: SparkSession, n: int = 10_000, scales=SCALES, we
     for name, w in zip(names, weights):
         target = target + F.lit(w) * F.col(name)
     return df.withColumn("target", target)
+
+
+def write_ids(spark: SparkSession, path: str, n: int = 1000, fmt: str = "parquet") -> DataFrame:
+    """Write ids 0 .. n-1 as a table (replacing any table there) and return what was written."""
+    from modelherd.sources.sinks import table_overwrite
+
+    table_overwrite(range_source(spark, 0, n), path, fmt)
+    return spark.read.format(fmt).load(path)

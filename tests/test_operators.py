@@ -242,3 +242,23 @@ def test_merge_upserts_rerun_changes_nothing(spark):
     got = {r.obs_id: r for r in once.collect()}
     assert got[1].feature1 == 9.0 and got[1].target is None and got[1].segment == "a"
     assert got[2].arrived_ts is None and 3 not in got
+
+
+def test_regression_metrics_match_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from modelherd.operators.scoring import regression_metrics
+
+    df = spark.createDataFrame([(float(i), float(i) + ((i * 7) % 5) - 2.0) for i in range(50)],
+                               "target double, prediction double")
+    got = regression_metrics(df).collect()[0]
+    for metric in ("rmse", "mae", "r2"):
+        want = RegressionEvaluator(labelCol="target", predictionCol="prediction", metricName=metric).evaluate(df)
+        assert math.isclose(got[metric], want, rel_tol=1e-9)
+
+
+def test_written_ids_round_trip(spark, tmp_path):
+    from modelherd.sources.synthetic import write_ids
+
+    back = write_ids(spark, str(tmp_path / "ids"), 1000)
+    assert sorted(r.id for r in back.collect()) == list(range(1000))
