@@ -49,7 +49,7 @@ def current_monitor_settings(settings: DataFrame, features: Sequence[str] = FEAT
         F.coalesce(F.col("performance_threshold"), F.lit(DEFAULT_PERFORMANCE_THRESHOLD)).alias("performance_threshold"),
         F.coalesce(F.col("features"), default_features).alias("features"),
         "label",
-        F.lower(F.trim(F.col("output_format"))).alias("output_format"),
+        F.lower(F.regexp_replace(F.col("output_format"), r"^\s+|\s+$", "")).alias("output_format"),
         "enabled",
     )
 

@@ -4,6 +4,6 @@ SELECT model_name, updated_ts,
        coalesce(drift_threshold, 0.1) AS drift_threshold,
        coalesce(performance_threshold, 0.05) AS performance_threshold,
        coalesce(features, ['feature1', 'feature2', 'feature3']) AS features,
-       label, lower(trim(output_format)) AS output_format, enabled
+       label, lower(regexp_replace(output_format, '^\s+|\s+$', '', 'g')) AS output_format, enabled
 FROM monitor_settings
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY updated_ts DESC) = 1
