@@ -186,3 +186,21 @@ def stage_coefficients(versions: DataFrame, coefficients: DataFrame, stage: str
 def production_coefficients(versions: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Coefficients of every model's highest Production version (models without them are left out)."""
     return stage_coefficients(versions, coefficients, PRODUCTION)
+
+
+def version_lineage(versions: DataFrame, runs: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Per registered version: its run's training time, model type, data source, penalty
+    settings and recorded accuracy, and whether its coefficients are stored."""
+    stored = coefficients.select("run_id").distinct().withColumn("has_coefficients", F.lit(True))
+    r = runs.select(
+        "run_id", "training_ts", "status", tag("model_type").alias("model_type"),
+        tag("data_source").alias("data_source"),
+        F.try_element_at(F.col("params"), F.lit("regParam")).try_cast("double").alias("reg_param"),
+        F.try_element_at(F.col("params"), F.lit("elasticNetParam")).try_cast("double").alias("elastic_net_param"),
+        metric("rmse").alias("rmse"), metric("r2").alias("r2"), metric("mae").alias("mae"),
+    )
+    return (versions.select("model_name", "version", "stage", "stage_ts", "run_id")
+            .join(r, "run_id", "left").join(stored, "run_id", "left")
+            .select("model_name", "version", "stage", "stage_ts", "run_id", "training_ts", "status", "model_type",
+                    "data_source", "reg_param", "elastic_net_param", "rmse", "r2", "mae",
+                    F.coalesce(F.col("has_coefficients"), F.lit(False)).alias("has_coefficients")))

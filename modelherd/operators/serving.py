@@ -209,3 +209,32 @@ def approx_latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> D
     )
     return g.select("model_name", "hour_start", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"),
                     F.col("p")[2].alias("p99"))
+
+
+def request_error_breakdown(served: DataFrame) -> DataFrame:
+    """Per model and UTC day of the served log: requests, successes and each kind of error."""
+    e = F.col("error")
+    return served.groupBy("model_name", "date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_if(F.col("status") == "ok").cast("bigint").alias("ok"),
+        F.count_if(e == "bad_json").cast("bigint").alias("bad_json"),
+        F.count_if(e == "bad_record").cast("bigint").alias("bad_record"),
+        F.count_if(e == NO_MODEL).cast("bigint").alias("no_model"),
+    )
+
+
+def unmatched_model_names(requests: DataFrame, known_models: DataFrame) -> DataFrame:
+    """Requested model names that match no known model exactly, with how often they were asked
+    for and the known model they match once case and surrounding white space are ignored."""
+    def norm(c: str):
+        return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+    known = known_models.select("model_name").distinct()
+    asked = (distinct_requests(requests).join(broadcast_if_small(known), "model_name", "left_anti")
+             .groupBy("model_name").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
+                                         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    lookup = known.select(norm("model_name").alias("key"), F.col("model_name").alias("suggested_model")) \
+        .groupBy("key").agg(F.min("suggested_model").alias("suggested_model"))
+    return (asked.withColumn("key", norm("model_name"))
+            .join(broadcast_if_small(lookup), "key", "left")
+            .select("model_name", "requests", "first_ts", "last_ts", "suggested_model"))

@@ -69,3 +69,10 @@ def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored models with weights aligned to feature names and their registry version."""
     t = Tables(spark, root)
     return registry.coefficient_table(t.coefficients, t.versions)
+
+
+def version_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered version: training run facts, penalty settings, recorded accuracy and
+    whether its coefficients are stored, for audits of what is or was serving."""
+    t = Tables(spark, root)
+    return registry.version_lineage(t.versions, t.runs, t.coefficients)

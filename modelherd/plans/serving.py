@@ -64,3 +64,17 @@ def serve_requests(spark: SparkSession, root: str, log: str | None = None) -> Da
 def serving_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Volume, error rate and latency per model per minute of the served log."""
     return serving.serving_metrics(served(spark, root))
+
+
+def request_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and day: served requests, successes, and bad_json, bad_record and no_model errors,
+    to tell client bugs from missing models."""
+    return serving.request_error_breakdown(served(spark, root))
+
+
+def unmatched_model_names(spark: SparkSession, root: str) -> DataFrame:
+    """Requested model names unknown to the registry and run history, with the known name they
+    match when case and surrounding white space are ignored."""
+    t = Tables(spark, root)
+    known = t.runs.select("model_name").unionByName(t.versions.select("model_name"))
+    return serving.unmatched_model_names(t.requests, known)
