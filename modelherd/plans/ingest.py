@@ -58,7 +58,10 @@ def ingest(spark: SparkSession, landed: DataFrame, base_observations: DataFrame,
     rows = spark.read.schema(INCOMING).parquet(f"{work}/landed")
     report = landing_report(rows)
     report = materialize(report, f"{work}/report")
-    quality.quarantine_rows(rows).write.mode("append").parquet(f"{state}/quarantine")
+    # One partition per landing file, replaced whole: a rerun after a failure rewrites the
+    # partitions of the files it ingests instead of adding their bad rows again.
+    (quality.quarantine_rows(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(f"{state}/quarantine"))
     current = latest_snapshot(spark, f"{state}/observations")
     base = spark.read.parquet(current) if current else base_observations
     merged = quality.merge_upserts(base, rows)

@@ -104,3 +104,22 @@ def test_serving_rerun_appends_nothing(spark, sf001, scratch):
     log = f"{scratch}/log"
     first = serving.serve_requests(spark, sf001, log).count()
     assert serving.serve_requests(spark, sf001, log).count() == first
+
+
+def test_ingest_rerun_after_lost_ledger_quarantines_nothing_twice(spark, sf001, scratch):
+    from modelherd.operators.quality import quarantine_rows
+    from modelherd.plans.ingest import ingest
+    from modelherd.sources.tables import INCOMING, OBSERVATIONS
+
+    landed = spark.read.schema(INCOMING).parquet(f"{sf001}/incoming.parquet")
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{sf001}/observations.parquet")
+    first = f"{scratch}/first"
+    ingest(spark, landed, obs, first)
+    once = spark.read.parquet(f"{first}/quarantine").count()
+    # Simulate a run that stopped before recording its files: ingest again into a copy
+    # of the state that has the quarantine but no ledger.
+    second = f"{scratch}/second"
+    spark.read.parquet(f"{first}/quarantine").write.partitionBy("source_file").parquet(f"{second}/quarantine")
+    ingest(spark, landed, obs, second)
+    assert spark.read.parquet(f"{second}/quarantine").count() == once
+    assert once == quarantine_rows(landed).count()
