@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelherd.functions.columns import finite_or_null
 from modelherd.sources.tables import FEATURES
 from modelherd.operators.profiles import feature_profile
 
@@ -70,12 +71,24 @@ def drift_score(drift: DataFrame, thresholds: DataFrame | None = None,
 
 def drift_by_window(baseline: DataFrame, rows: DataFrame, window_col: str,
                     features: Sequence[str] = FEATURES) -> DataFrame:
-    """Drift score per model and window of ``rows`` (``window_col`` already computed), with n_rows."""
+    """Drift score per model and window of ``rows`` (``window_col`` already computed), with n_rows.
+
+    The row count rides along the per-window profile, so the rows are aggregated once.
+    """
     keys = ["model_name", window_col]
-    current = feature_profile(rows, features, by=keys)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    scores = score_drift(compare_profiles(baseline, current, keys), keys)
-    return counts.join(scores, keys, "left").select(
-        *keys, "n_rows", F.coalesce(F.col("drift_score"), F.lit(0.0)).alias("drift_score"),
-        F.coalesce(F.col("features_used"), F.lit(0)).cast("int").alias("features_used"),
-    )
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("n_rows")]
+    for i, f in enumerate(features):
+        v = finite_or_null(f)
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
+    parts = ", ".join(f"'{f}', n{i}, m{i}, s{i}" for i, f in enumerate(features))
+    current = rows.groupBy(*keys).agg(*aggs).selectExpr(
+        *keys, "n_rows", f"stack({len(features)}, {parts}) AS (feature, n, mean, stddev)")
+    b = baseline.select("model_name", "feature", F.col("mean").alias("mb"), F.col("stddev").alias("sb"))
+    j = current.join(b, ["model_name", "feature"], "left")
+    sb, sc = F.col("sb"), F.col("stddev")
+    usable = sb.isNotNull() & (sb != 0) & sc.isNotNull()
+    drift = F.when(usable, (F.try_divide(F.abs(F.col("mean") - F.col("mb")), sb) + F.try_divide(F.abs(sc - sb), sb)) / 2)
+    return j.groupBy(*keys).agg(
+        F.max("n_rows").alias("n_rows"),
+        F.coalesce(F.avg(drift), F.lit(0.0)).alias("drift_score"),
+        F.count(drift).cast("int").alias("features_used"))

@@ -88,11 +88,16 @@ def champion_challenger(clean: DataFrame, challengers: DataFrame, champions: Dat
     e = F.col(label) - F.col("prediction")
     per_role = scored.groupBy("model_name", "role", "version").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"))
-    ch = per_role.where("role = 'challenger'").select(
-        "model_name", F.col("version").alias("challenger_version"), "n", F.col("rmse").alias("challenger_rmse"))
-    cp = per_role.where("role = 'champion'").select(
-        "model_name", F.col("version").alias("champion_version"), F.col("rmse").alias("champion_rmse"))
-    out = ch.join(cp, "model_name", "left")
+
+    def of(role: str, c: str):
+        return F.max(F.when(F.col("role") == role, F.col(c)))
+
+    # Both roles come out of one aggregation over the small per-role table (no self-join),
+    # so the held-out rows are scored in a single pass.
+    out = per_role.groupBy("model_name").agg(
+        of("challenger", "version").alias("challenger_version"), of("champion", "version").alias("champion_version"),
+        of("challenger", "n").alias("n"), of("challenger", "rmse").alias("challenger_rmse"),
+        of("champion", "rmse").alias("champion_rmse")).where(F.col("challenger_version").isNotNull())
     promote = F.col("champion_version").isNull() | (F.col("challenger_rmse") < F.col("champion_rmse"))
     return out.select("model_name", "challenger_version", "champion_version", "n", "challenger_rmse",
                       "champion_rmse", promote.alias("promote"))

@@ -29,16 +29,16 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     """Drop captured copies, then keep only the first attempt (earliest ts, then smallest id)
     of each client request id; rows without a client id are all kept.
 
-    The first attempt is found with a min aggregate, combined map-side, and joined
-    back by id, so many retries of one client id never meet in one task.
+    One aggregation does both: rows are grouped by client id, or by request id where the
+    client id is null, and each group keeps its smallest (ts, request_id) row. Copies of
+    a request and retries of a client request are combined map-side, so many of them
+    never meet in one task, and the log is read once.
     """
-    rows = distinct_requests(requests)
-    firsts = (rows.where(F.col("client_request_id").isNotNull())
-              .groupBy("client_request_id")
-              .agg(F.min(F.struct("ts", "request_id")).alias("first"))
-              .select(F.col("first.request_id").alias("request_id")))
-    with_client = rows.where(F.col("client_request_id").isNotNull()).join(firsts, "request_id", "left_semi")
-    return rows.where(F.col("client_request_id").isNull()).unionByName(with_client)
+    rest = [c for c in requests.columns if c not in ("ts", "request_id")]
+    solo = F.when(F.col("client_request_id").isNull(), F.col("request_id"))
+    first = requests.groupBy(F.col("client_request_id").alias("__cid"), solo.alias("__solo")).agg(
+        F.min(F.struct("ts", "request_id", *rest)).alias("r"))
+    return first.select("r.*").select(*requests.columns)
 
 
 def resolved_routes(routes: DataFrame, versions: DataFrame) -> DataFrame:
@@ -89,9 +89,10 @@ def traffic_share_report(routes: DataFrame, routed: DataFrame) -> DataFrame:
     """Configured share of every route against the share of requests it received."""
     per_route = routed.where(F.col("target").isNotNull()).groupBy("model_name", "target").agg(
         F.count(F.lit(1)).alias("requests"))
-    per_model = per_route.groupBy("model_name").agg(F.sum("requests").alias("model_requests"))
     r = routes.dropDuplicates(["model_name", "target"]).select("model_name", "target", "traffic_percentage")
-    out = r.join(per_route, ["model_name", "target"], "left").join(per_model, "model_name", "left")
+    # The model total is a window over the small per-route counts, so the log is read once.
+    out = r.join(per_route, ["model_name", "target"], "left").withColumn(
+        "model_requests", F.sum("requests").over(Window.partitionBy("model_name")))
     requests = F.coalesce(F.col("requests"), F.lit(0)).cast("bigint")
     share = F.when(F.coalesce(F.col("model_requests"), F.lit(0)) > 0, requests / F.col("model_requests"))
     return out.select("model_name", "target", "traffic_percentage", requests.alias("requests"), share.alias("share"))

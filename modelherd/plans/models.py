@@ -43,16 +43,22 @@ def batch_score_incoming(spark: SparkSession, root: str, out: str | None = None)
 
 def save_models(coefs: DataFrame, path: str) -> None:
     """Store each model version (feature list, weights, intercept) in its own folder,
-    ``<path>/model_name=<m>/version=<v>``, in one distributed write."""
-    table_overwrite(coefs.select("model_name", "version", "run_id", "features", "weights", "intercept"),
-                    path, partition_by=["model_name", "version"])
+    ``<path>/model=<m>/v=<v>``, in one distributed write.
+
+    The folder names repeat values that the files also hold, so joins on model_name
+    use an ordinary column rather than a partition column (which would make Spark prune
+    partitions by evaluating the large side of the join a second time).
+    """
+    out = coefs.select("model_name", "version", "run_id", "features", "weights", "intercept",
+                       F.col("model_name").alias("model"), F.col("version").alias("v"))
+    table_overwrite(out, path, partition_by=["model", "v"])
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """Read models stored by :func:`save_models`."""
     return spark.read.schema(
-        "run_id string, features array<string>, weights array<double>, intercept double, "
-        "model_name string, version bigint").parquet(path)
+        "model_name string, version bigint, run_id string, features array<string>, weights array<double>, "
+        "intercept double, model string, v bigint").parquet(path).drop("model", "v")
 
 
 def score_saved_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
