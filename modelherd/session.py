@@ -53,3 +53,21 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, one per job run."""
     return f"{shared_dir(spark)}/modelherd/{label}-{uuid.uuid4().hex}"
+
+
+def recommended_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized to the bytes a job reads.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input (at least
+    200) and adaptive execution coalesces small ones and splits skewed ones at run time.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * 1024 * 1024)),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -262,3 +262,13 @@ def test_written_ids_round_trip(spark, tmp_path):
 
     back = write_ids(spark, str(tmp_path / "ids"), 1000)
     assert sorted(r.id for r in back.collect()) == list(range(1000))
+
+
+def test_recommended_settings_scale_with_input():
+    from modelherd.session import recommended_settings
+
+    small = recommended_settings(10 * 1024**3)
+    big = recommended_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
