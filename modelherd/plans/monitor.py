@@ -78,9 +78,9 @@ class Signals:
         scratch = fresh_dir(self.spark, "signals")
         prod = materialize(self.prod, f"{scratch}/production")
         cutoffs = prod.select("model_name", "run_id", "cutoff")
-        coefs = materialize(self.prod_coefs, f"{scratch}/coefficients")
+        coefs = self.prod_coefs
         summary = materialize(monitoring.incoming_summary(self.t.incoming, cutoffs, coefs), f"{scratch}/incoming")
-        settings = materialize(self.settings, f"{scratch}/settings")
+        settings = self.settings
         new_data = summary.select("model_name", "new_rows", (F.col("new_rows") > 0).alias("has_new_data"))
         current = monitoring.summary_profile(summary, cutoffs)
         baseline = profiles.baseline_profile(self.t.observations, cutoffs)
