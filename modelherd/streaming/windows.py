@@ -9,8 +9,10 @@ from the remaining rows and emitted as the closing output.
 Drift and accuracy drop late rows by their own arrival delay (over one day), which
 is a property of the row rather than of the stream, so each micro-batch writes
 mergeable partial aggregates (counts, means, squared deviations) per model and
-day under its batch folder; the final windows combine the partials exactly, and
-the result does not depend on how rows were cut into batches.
+day under its batch folder, then re-combines the partials of the windows it touched
+and publishes their updated values. The newest update of a window is its current
+value; it combines the partials exactly, so it does not depend on how rows were cut
+into batches, and a replayed batch overwrites only its own folders.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from modelherd.operators import profiles, registry
 from modelherd.operators.monitoring import score_with
 from modelherd.plans.monitor import Signals
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_exists, table_overwrite
+from modelherd.sources.sinks import materialize, table_exists, table_overwrite
 from modelherd.sources.tables import FEATURES, INCOMING, LABEL
 from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of
 from modelherd.streaming.scoring import LOG_COLUMNS, score_stream_to_log
@@ -121,69 +123,102 @@ def _current_stream(spark: SparkSession, root: str, state: str, max_files_per_tr
             .withColumn("day", utc_day("event_ts")))
 
 
+def _drift_rows(partials: DataFrame, baseline: DataFrame, threshold: float) -> DataFrame:
+    """Drift rows (model_name, window_start, window_end, n_rows, drift_score, features_used, drift)
+    from per-batch partial moments of the windows in ``partials``."""
+    keys = ["model_name", "day"]
+    current = combine_moments(partials, keys)
+    counts = (partials.select(*keys, "batch_id", "n_rows").distinct()
+              .groupBy(*keys).agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
+    scores = drift_ops.score_drift(drift_ops.compare_profiles(baseline, current, keys), keys)
+    out = counts.join(scores, keys, "left").select(
+        "model_name", day_start("day").alias("window_start"),
+        day_start(F.date_add("day", 1)).alias("window_end"), "n_rows",
+        F.coalesce(F.col("drift_score"), F.lit(0.0)).alias("drift_score"),
+        F.coalesce(F.col("features_used"), F.lit(0)).cast("int").alias("features_used"))
+    return out.withColumn("drift", F.col("drift_score") > F.lit(threshold))
+
+
+def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row per key of a table of per-batch updates (``batch_id`` partitions)."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+    return newest.select(*keys, "r.*")
+
+
+DRIFT_SCHEMA = ("model_name string, window_start timestamp, window_end timestamp, n_rows bigint, "
+                "drift_score double, features_used int, drift boolean")
+ACCURACY_SCHEMA = "model_name string, window_start timestamp, window_end timestamp, n bigint, rmse double, mae double"
+
+
 def stream_drift_windows(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None, threshold: float = 0.1) -> DataFrame:
-    """Drift per model and event day of newly arriving rows against the stored baseline profile."""
+    """Drift per model and event day of newly arriving rows against the stored baseline profile.
+
+    Each micro-batch writes its partial moments, then re-combines the partials of the
+    windows it touched with the stored baseline profile and publishes their updated drift
+    under its batch folder; the newest update of each window is its current drift.
+    """
     state = out or fresh_dir(spark, "stream-drift")
     s = Signals(spark, root)
     cutoffs = s.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
     table_overwrite(cutoffs, f"{state}/cutoffs")
     table_overwrite(profiles.baseline_profile(s.t.observations, s.cutoffs), f"{state}/baseline_profile")
     cutoffs = spark.read.parquet(f"{state}/cutoffs")
+    baseline = spark.read.parquet(f"{state}/baseline_profile")
     partial_dir = f"{state}/partials"
+    updates = f"{state}/drift"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table_overwrite(_partial_moments(batch, ["model_name", "day"], FEATURES), batch_folder(partial_dir, batch_id))
+        part = materialize(_partial_moments(batch, ["model_name", "day"], FEATURES), batch_folder(partial_dir, batch_id))
+        touched = part.select("model_name", "day").distinct()
+        partials = (spark.read.parquet(partial_dir).where(F.col("batch_id") <= batch_id)
+                    .join(touched, ["model_name", "day"], "left_semi"))
+        table_overwrite(_drift_rows(partials, baseline, threshold), batch_folder(updates, batch_id))
 
     stream = _current_stream(spark, root, state, max_files_per_trigger, cutoffs)
     run_available(stream.writeStream.foreachBatch(apply)
                   .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
-    baseline = spark.read.parquet(f"{state}/baseline_profile")
-    if not table_exists(spark, partial_dir):
-        return spark.createDataFrame([], "model_name string, window_start timestamp, window_end timestamp, "
-                                         "n_rows bigint, drift_score double, features_used int, drift boolean")
-    partials = spark.read.parquet(partial_dir)
-    keys = ["model_name", "day"]
-    current = combine_moments(partials, keys)
-    counts = (partials.select(*keys, "batch_id", "n_rows").distinct()
-              .groupBy(*keys).agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
-    scores = drift_ops.score_drift(drift_ops.compare_profiles(baseline, current, keys), keys)
-    out_df = counts.join(scores, keys, "left").select(
-        "model_name", day_start("day").alias("window_start"),
-        day_start(F.date_add("day", 1)).alias("window_end"), "n_rows",
-        F.coalesce(F.col("drift_score"), F.lit(0.0)).alias("drift_score"),
-        F.coalesce(F.col("features_used"), F.lit(0)).cast("int").alias("features_used"))
-    return out_df.withColumn("drift", F.col("drift_score") > F.lit(threshold))
+    return latest_updates(spark, updates, ["model_name", "window_start"], DRIFT_SCHEMA)
 
 
 def stream_accuracy_windows(spark: SparkSession, root: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """RMSE and MAE per production model and event day on newly labelled arriving rows."""
+    """RMSE and MAE per production model and event day on newly labelled arriving rows.
+
+    Each micro-batch writes its partial sums per window, then publishes the updated
+    accuracy of the windows it touched; the newest update of a window is its current value.
+    """
     state = out or fresh_dir(spark, "stream-accuracy")
     s = Signals(spark, root)
     models = (s.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
               .join(registry.production_coefficients(s.t.versions, s.t.coefficients)
                     .select("model_name", "features", "weights", "intercept"), "model_name", "inner"))
-    table_overwrite(models, f"{state}/models")
-    models = spark.read.parquet(f"{state}/models")
+    models = materialize(models, f"{state}/models")
     partial_dir = f"{state}/partials"
+    updates = f"{state}/accuracy"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(all_finite([*FEATURES, LABEL]))
         scored = score_with(rows, models.drop("cutoff"))
         e = F.col(LABEL) - F.col("prediction")
-        part = scored.groupBy("model_name", "day").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.sum(F.abs(e)).alias("sae"))
-        table_overwrite(part, batch_folder(partial_dir, batch_id))
+        part = materialize(scored.groupBy("model_name", "day").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.sum(F.abs(e)).alias("sae")),
+            batch_folder(partial_dir, batch_id))
+        touched = part.select("model_name", "day").distinct()
+        g = (spark.read.parquet(partial_dir).where(F.col("batch_id") <= batch_id)
+             .join(touched, ["model_name", "day"], "left_semi")
+             .groupBy("model_name", "day").agg(F.sum("n").cast("bigint").alias("n"), F.sum("sse").alias("sse"),
+                                               F.sum("sae").alias("sae")))
+        table_overwrite(g.where(F.col("n") >= 1).select(
+            "model_name", day_start("day").alias("window_start"), day_start(F.date_add("day", 1)).alias("window_end"),
+            "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"), (F.col("sae") / F.col("n")).alias("mae")),
+            batch_folder(updates, batch_id))
 
     stream = _current_stream(spark, root, state, max_files_per_trigger, models.select("model_name", "cutoff"))
     run_available(stream.writeStream.foreachBatch(apply)
                   .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
-    if not table_exists(spark, partial_dir):
-        return spark.createDataFrame([], "model_name string, window_start timestamp, window_end timestamp, n bigint, "
-                                         "rmse double, mae double")
-    g = spark.read.parquet(partial_dir).groupBy("model_name", "day").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("sse").alias("sse"), F.sum("sae").alias("sae"))
-    return g.where(F.col("n") >= 1).select(
-        "model_name", day_start("day").alias("window_start"), day_start(F.date_add("day", 1)).alias("window_end"),
-        "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"), (F.col("sae") / F.col("n")).alias("mae"))
+    return latest_updates(spark, updates, ["model_name", "window_start"], ACCURACY_SCHEMA)
