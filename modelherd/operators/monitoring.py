@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import (
-    all_finite, finite_or_null, hours_between, normalise_label, weight_of, whole_days_between,
+    MICROS_PER_DAY, MICROS_PER_HOUR, all_finite, finite_or_null, hours_between, normalise_label, utc_day,
+    weight_of, whole_days_between,
 )
 from modelherd.functions.columns import linear_prediction
 from modelherd.functions.joins import broadcast_if_small
@@ -152,6 +153,31 @@ def summary_profile(summary: DataFrame, cutoffs: DataFrame, features: Sequence[s
         "model_name", f"stack({len(features)}, {parts}) AS (feature, n, mean, stddev)")
 
 
+def arrival_delay_report(incoming: DataFrame) -> DataFrame:
+    """Per model and UTC landing day: rows by arrival delay (arrived_ts - event_ts) in the
+    buckets up to an hour, up to a day, up to a week and later, and the largest delay in hours."""
+    delay = F.unix_micros("arrived_ts") - F.unix_micros("event_ts")
+    hour, day = F.lit(MICROS_PER_HOUR), F.lit(MICROS_PER_DAY)
+    return incoming.groupBy("model_name", utc_day("arrived_ts").alias("landing_day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(delay <= hour).cast("bigint").alias("within_hour"),
+        F.count_if((delay > hour) & (delay <= day)).cast("bigint").alias("within_day"),
+        F.count_if((delay > day) & (delay <= day * 7)).cast("bigint").alias("within_week"),
+        F.count_if(delay > day * 7).cast("bigint").alias("later"),
+        F.max(hours_between("event_ts", "arrived_ts")).alias("max_delay_hours"),
+    )
+
+
+def label_coverage(incoming: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """Per model and UTC event day: rows, rows with a label, rows usable for accuracy (label and
+    features all finite) and the labelled share."""
+    return incoming.groupBy("model_name", utc_day("event_ts").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(label).cast("bigint").alias("labelled"),
+        F.count_if(all_finite([*features, label])).cast("bigint").alias("usable"),
+    ).withColumn("labelled_share", F.col("labelled") / F.col("rows"))
+
+
 def degradation_columns(prod_version: Column, baseline: Column, recent: Column, threshold: Column):
     """(degradation, degraded): relative RMSE rise and the flag.
 

@@ -189,3 +189,13 @@ def retrain_decision(spark: SparkSession, root: str, as_of: datetime | None = No
 def current_monitor_settings(spark: SparkSession, root: str) -> DataFrame:
     """Monitoring settings in force per model, with defaults filled in."""
     return Signals(spark, root).settings
+
+
+def arrival_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and landing day: how late incoming rows land after their events, in buckets."""
+    return monitoring.arrival_delay_report(Tables(spark, root).incoming)
+
+
+def label_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and event day: how many incoming rows carry a label and can be scored for accuracy."""
+    return monitoring.label_coverage(Tables(spark, root).incoming)
