@@ -1,11 +1,11 @@
 """Scoring captured requests as they arrive, in place of a real-time endpoint.
 
-Routes and coefficients are frozen at start into a serving snapshot. Each
-micro-batch drops request ids it holds twice and ids already in the inference log
-(looking only at the log's partitions for the batch's dates, since a copy has the
-same timestamp), then routes, scores and writes its rows under its own batch
-folder, partitioned by date. A replayed batch overwrites its own folder, so no
-request is written twice; no row is ever dropped for arriving late.
+Routes and coefficients are frozen at start into a serving snapshot. The stream drops
+request ids it has already seen with a state keyed by request id, kept for a window of
+processing time; each micro-batch then routes and scores its rows and writes them under
+its own batch folder, partitioned by date. A replayed batch overwrites its own folder
+and the state is restored from the checkpoint, so no request is written twice, and
+no row is ever dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelherd.functions.columns import utc_day
 from modelherd.operators import serving
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_exists, table_overwrite
+from modelherd.sources.sinks import table_overwrite
 from modelherd.sources.tables import REQUESTS, Tables
 from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of
 
+# How long after a request is first processed a copy of it is still recognised: twice
+# the six hours by which a copy may be captured after the first capture, so a stream
+# stopped for up to six hours still catches every copy.
+DEDUPE_WINDOW = "12 hours"
+
 LOG_COLUMNS = ["request_id", "model_name", "ts", "date", "target", "version", "status", "error", "predictions",
                "latency_ms"]
 
@@ -34,20 +38,21 @@ def freeze_serving_config(spark: SparkSession, root: str, state: str) -> tuple[D
 
 def start_scoring(spark: SparkSession, requests: DataFrame, routes: DataFrame, coefs: DataFrame, log: str,
                   checkpoint: str):
-    """Start the scoring stream; its log is ``log`` partitioned by batch_id and date."""
+    """Start the scoring stream; its log is ``log`` partitioned by batch_id and date.
+
+    Repeated request ids are dropped by the stream's own state, keyed by request id and
+    kept for ``DEDUPE_WINDOW`` of processing time. The clock is the micro-batch's own
+    time, which only moves forward, so no row is ever behind the watermark and none is
+    dropped as late; the state holds only the ids seen within the window.
+    """
+    seen = requests.withColumn("seen_at", F.current_timestamp())
+    fresh = seen.withWatermark("seen_at", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = serving.distinct_requests(batch.select(*REQUESTS.fieldNames()))
-        if table_exists(spark, log):
-            # Only the log partitions of this batch's dates are read (dynamic partition pruning).
-            dates = rows.select(utc_day("ts").alias("date")).distinct()
-            earlier = (spark.read.parquet(log).where(F.col("batch_id") < batch_id)
-                       .join(dates, "date", "left_semi").select("request_id"))
-            rows = rows.join(earlier, "request_id", "left_anti")
-        scored = serving.serve_with(rows, routes, coefs)
-        table_overwrite(scored, batch_folder(log, batch_id), partition_by=["date"])
-
-    return (requests.writeStream.foreachBatch(apply)
+        rows = batch.select(*REQUESTS.fieldNames())
+        table_overwrite(serving.serve_with(rows, routes, coefs), batch_folder(log, batch_id), partition_by=["date"])
+
+    return (fresh.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
