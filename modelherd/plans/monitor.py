@@ -44,16 +44,18 @@ class Signals:
     def baseline(self) -> DataFrame:
         return profiles.baseline_profile(self.t.observations, self.cutoffs)
 
-    def current_rows(self) -> DataFrame:
-        """Incoming rows of models with a cut-off, after it."""
+    def current_rows(self, only_new: bool = True) -> DataFrame:
+        """Incoming rows of models with a cut-off: those after it, or all of them with
+        ``only_new=False`` (drift of the whole incoming table, new or not)."""
         c = broadcast_if_small(self.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff"))
-        return self.t.incoming.join(c, "model_name", "inner").where(F.col("event_ts") > F.col("cutoff"))
+        rows = self.t.incoming.join(c, "model_name", "inner")
+        return rows.where(F.col("event_ts") > F.col("cutoff")) if only_new else rows
 
-    def feature_drift(self) -> DataFrame:
-        return drift_ops.feature_drift(self.baseline(), self.current_rows())
+    def feature_drift(self, only_new: bool = True) -> DataFrame:
+        return drift_ops.feature_drift(self.baseline(), self.current_rows(only_new))
 
-    def drift_score(self) -> DataFrame:
-        return drift_ops.drift_score(self.feature_drift(), self.settings)
+    def drift_score(self, only_new: bool = True) -> DataFrame:
+        return drift_ops.drift_score(self.feature_drift(only_new), self.settings)
 
     def new_data(self) -> DataFrame:
         return monitoring.new_data_check(self.t.incoming, self.cutoffs)
@@ -147,14 +149,15 @@ def baseline_snapshot(spark: SparkSession, root: str, out: str | None = None) ->
         "model_name", "run_id", "feature", "n", "mean", "stddev")
 
 
-def feature_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Per model and feature: shift of new rows' mean and spread against the training baseline."""
-    return Signals(spark, root).feature_drift()
+def feature_drift(spark: SparkSession, root: str, only_new: bool = True) -> DataFrame:
+    """Per model and feature: shift of new rows' mean and spread against the training baseline
+    (of all incoming rows with ``only_new=False``)."""
+    return Signals(spark, root).feature_drift(only_new)
 
 
-def drift_score(spark: SparkSession, root: str) -> DataFrame:
-    """One drift score and alert per model."""
-    return Signals(spark, root).drift_score()
+def drift_score(spark: SparkSession, root: str, only_new: bool = True) -> DataFrame:
+    """One drift score and alert per model (over all incoming rows with ``only_new=False``)."""
+    return Signals(spark, root).drift_score(only_new)
 
 
 def daily_drift_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -272,3 +272,12 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_drift_over_all_incoming_rows_differs_from_new_rows_only(spark, sf001):
+    from modelherd.plans import monitor
+
+    new_only = {r.model_name: r.drift_score for r in monitor.drift_score(spark, sf001).collect()}
+    everything = {r.model_name: r.drift_score for r in monitor.drift_score(spark, sf001, only_new=False).collect()}
+    assert set(new_only) == set(everything)
+    assert any(abs(new_only[m] - everything[m]) > 1e-12 for m in new_only)
