@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, all_finite, finite_or_null, hours_between, normalise_label, utc_day,
+    MICROS_PER_DAY, MICROS_PER_HOUR, all_finite, finite_or_null, hours_between, utc_day,
     weight_of, whole_days_between,
 )
 from modelherd.functions.columns import linear_prediction
@@ -290,10 +290,3 @@ def retrain_decision(models: DataFrame, new_data: DataFrame, drift: DataFrame, d
     retrain, reasons = decision_columns(flags["has_new_data"], flags["drift"], flags["degraded"], flags["due"])
     return j.select("model_name", *[flags[k].alias(k) for k in ("has_new_data", "drift", "degraded", "due")],
                     retrain.alias("retrain"), reasons.alias("reasons"))
-
-
-__all__ = [
-    "current_monitor_settings", "late_rows_report", "new_data_check", "new_records", "normalise_label",
-    "monitor_frame", "performance_degradation", "recent_performance", "retrain_decision", "retrain_due",
-    "score_with",
-]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelherd.functions.columns import all_finite, any_null, finite_or_null, is_finite, normalise_label
+from modelherd.functions.columns import all_finite, any_null, finite_or_null, normalise_label
 from modelherd.sources.tables import FEATURES, LABEL
 
 MISSING_FEATURE = "missing_feature"
@@ -142,10 +142,3 @@ def feature_quality_summary(observations: DataFrame, columns: Sequence[str] = (*
 def is_valid_labelled(features: Sequence[str] = FEATURES, label: str = LABEL):
     """Features and label all present and finite."""
     return all_finite([*features, label])
-
-
-__all__ = [
-    "clean_observations", "conflicting_duplicates", "feature_quality_summary", "good_rows",
-    "is_finite", "is_valid_labelled", "merge_upserts", "quarantine_rows", "rejection_reason",
-    "upsert_winners",
-]

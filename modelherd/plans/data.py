@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelherd.operators import quality, splits
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import materialize, table_overwrite
+from modelherd.sources.sinks import materialize
 from modelherd.sources.tables import FEATURES, Tables
 
 

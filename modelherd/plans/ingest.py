@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelherd.functions.columns import all_finite
 from modelherd.operators import quality
 from modelherd.session import fresh_dir
 from modelherd.sources.sinks import materialize, table_exists, table_overwrite
@@ -38,7 +39,7 @@ def landing_report(incoming: DataFrame) -> DataFrame:
         F.count_if("superseded").alias("superseded"))
     totals = incoming.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~quality.all_finite(FEATURES)).alias("quarantined"))
+        F.count_if(~all_finite(FEATURES)).alias("quarantined"))
     j = totals.join(per_file_good, "source_file", "left")
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

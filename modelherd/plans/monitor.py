@@ -13,7 +13,7 @@ from modelherd.functions.joins import broadcast_if_small
 from modelherd.operators import drift as drift_ops
 from modelherd.operators import monitoring, profiles, registry
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import materialize, table_overwrite
+from modelherd.sources.sinks import materialize
 from modelherd.sources.tables import FEATURES, Tables
 
 

@@ -24,7 +24,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) and False else v
+        return v
     if isinstance(v, (np.floating,)):
         return float(v)
     if isinstance(v, (np.integer,)):
