@@ -1,7 +1,7 @@
 """Windowed monitoring streams: serving metrics per minute, and drift and accuracy per event day.
 
 Serving metrics use a stateful windowed aggregation with a watermark of six hours
-(rows captured up to six hours late still count) and append output, so each
+and a small margin (rows captured up to six hours late still count) and append output, so each
 window is emitted once, when it can no longer change. When a bounded run reaches
 the end of its input, the windows the watermark has not yet closed are computed
 from the remaining rows and emitted as the closing output.
@@ -34,7 +34,9 @@ from modelherd.streaming.common import batch_folder, file_stream, run_available,
 from modelherd.streaming.scoring import LOG_COLUMNS, score_stream_to_log
 
 LATE_AFTER = MICROS_PER_DAY
-SERVING_WATERMARK = "6 hours"
+# Rows may be captured up to six hours after their timestamp; the margin keeps a row
+# exactly six hours late clear of the watermark.
+SERVING_WATERMARK = "6 hours 10 minutes"
 
 
 def _log_schema(spark: SparkSession, log: str):
