@@ -30,13 +30,16 @@ def synthetic_regression(spark: SparkSession, n: int = 10_000, scales=SCALES, we
                          seeds=FEATURE_SEEDS, noise_seed: int = NOISE_SEED, keyed: bool = True) -> DataFrame:
     """A training table (id, feature1..k, target) of ``n`` rows.
 
-    With ``keyed`` the uniforms come from the keyed hash of (seed, id), so the table
-    is the same however it is partitioned; otherwise ``rand(seed)`` is used.
+    With ``keyed`` the uniforms come from the keyed hash of (seed, 'generated:' id), so the
+    table is the same however it is partitioned, and its numbers never coincide with
+    the keyed train/test split of the same ids; otherwise ``rand(seed)`` is used.
     """
     from modelherd.functions.columns import keyed_uniform
 
+    key = F.concat(F.lit("generated:"), F.col("id").cast("string"))
+
     def u(seed: int):
-        return keyed_uniform("id", seed) if keyed else F.rand(seed)
+        return keyed_uniform(key, seed) if keyed else F.rand(seed)
 
     df = spark.range(0, n)
     names = [f"feature{i + 1}" for i in range(len(scales))]
