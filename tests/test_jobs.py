@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from modelherd.plans import data, ingest, monitor, serving, training
+from modelherd.plans import registry as registry_plans
 from modelherd.sources.tables import Tables
 
 
@@ -123,3 +124,30 @@ def test_ingest_rerun_after_lost_ledger_quarantines_nothing_twice(spark, sf001,
     ingest(spark, landed, obs, second)
     assert spark.read.parquet(f"{second}/quarantine").count() == once
     assert once == quarantine_rows(landed).count()
+
+
+def test_train_then_monitor_end_to_end_twice(spark, sf001, scratch):
+    train_out = f"{scratch}/train"
+    trained = training.train_regression_job(spark, sf001, train_out, run_tag="life").collect()
+    assert trained
+    t = Tables(spark, sf001)
+    folder = f"{scratch}/tables"
+    for name in ("observations", "incoming", "routes", "monitor_settings", "requests"):
+        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{train_out}/registry/runs").write.parquet(f"{folder}/runs.parquet")
+    spark.read.parquet(f"{train_out}/registry/versions").write.parquet(f"{folder}/versions.parquet")
+    saved = training.read_saved_fits(spark, f"{train_out}/models").select("run_id", "features", "weights", "intercept")
+    t.coefficients.unionByName(saved).write.parquet(f"{folder}/coefficients.parquet")
+
+    # The promoted fits are now production, so their runs are the cut-offs.
+    baseline = registry_plans.production_baseline(spark, folder).collect()
+    promoted = {r.model_name: r.run_id for r in trained if r.promoted}
+    assert {r.model_name: r.run_id for r in baseline if r.model_name in promoted} == promoted
+
+    state = f"{scratch}/state"
+    first = training.monitor_and_retrain_job(spark, folder, f"{scratch}/m1", state).collect()
+    decision = {r.model_name: r.retrain for r in monitor.retrain_decision(spark, folder).collect()}
+    assert {r.model_name: r.retrain for r in first} == decision
+    assert all(r.retrained == r.retrain for r in first)
+    second = training.monitor_and_retrain_job(spark, folder, f"{scratch}/m2", state).collect()
+    assert not any(r.retrained for r in second)
