@@ -59,11 +59,24 @@ def segment_metrics(clean: DataFrame, prod_coefs: DataFrame, features: Sequence[
         .select("model_name", "segment", "n", "rmse", "mae", "r2")
 
 
+def model_rmse(clean: DataFrame, prod_coefs: DataFrame, features: Sequence[str] = FEATURES,
+               label: str = LABEL) -> DataFrame:
+    """(model_name, model_rmse) of each production model over all its rows."""
+    e = F.col(label) - F.col("prediction")
+    return predict(clean, prod_coefs, features, keep=()).groupBy("model_name").agg(
+        F.sqrt(F.avg(e * e)).alias("model_rmse"))
+
+
 def residual_outliers(clean: DataFrame, prod_coefs: DataFrame, features: Sequence[str] = FEATURES,
-                      label: str = LABEL, factor: float = 3.0) -> DataFrame:
-    """Rows whose absolute error is strictly above ``factor`` times their model's RMSE."""
+                      label: str = LABEL, factor: float = 3.0, model_rmse: DataFrame | None = None) -> DataFrame:
+    """Rows whose absolute error is strictly above ``factor`` times their model's RMSE.
+
+    ``model_rmse`` may be given already computed (for example written to storage), so
+    the rows are not scored twice to learn it.
+    """
     scored = predict(clean, prod_coefs, features, keep=()).withColumn("residual", F.col(label) - F.col("prediction"))
-    rmse = scored.groupBy("model_name").agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("model_rmse"))
+    rmse = model_rmse if model_rmse is not None else scored.groupBy("model_name").agg(
+        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("model_rmse"))
     return (scored.join(broadcast_if_small(rmse), "model_name", "inner")
             .where(F.abs(F.col("residual")) > F.lit(factor) * F.col("model_rmse"))
             .select("obs_id", "model_name", label, "prediction", "residual", "model_rmse"))

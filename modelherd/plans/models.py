@@ -93,11 +93,17 @@ def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
     return scoring.segment_metrics(quality.clean_observations(t.observations), coefs)
 
 
-def residual_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose error is over three times their production model's RMSE."""
+def residual_outliers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows whose error is over three times their production model's RMSE.
+
+    The per-model RMSE needs a full pass over the scored rows; it is written once (one
+    row per model) and the second pass joins the stored table.
+    """
     t = Tables(spark, root)
     coefs = registry.production_coefficients(t.versions, t.coefficients)
-    return scoring.residual_outliers(quality.clean_observations(t.observations), coefs)
+    clean = quality.clean_observations(t.observations)
+    rmse = materialize(scoring.model_rmse(clean, coefs), f"{out or fresh_dir(spark, 'residuals')}/model_rmse")
+    return scoring.residual_outliers(clean, coefs, model_rmse=rmse)
 
 
 def version_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -120,12 +126,14 @@ def notebook_ols_training(spark: SparkSession, root: str, out: str | None = None
     The test predictions are written per model (``<out>/predictions/model_name=<m>``)
     and the metrics are computed from what was written.
     """
+    folder = out or fresh_dir(spark, "notebook")
     rows = clean_with_split(spark, root)
-    fits = fitting.fit_ols(rows.where(F.col("split") == TRAIN))
+    # The fitted coefficients (one row per model) are written once, so scoring joins the
+    # stored table instead of running the fit again.
+    fits = materialize(fitting.fit_ols(rows.where(F.col("split") == TRAIN)), f"{folder}/models")
     test = rows.where(F.col("split") == TEST)
     scored = scoring.predict(test, fits.select("model_name", "features", "weights", "intercept"), keep=())
     preds = scored.select("model_name", "obs_id", F.array(*FEATURES).alias("features"), LABEL, "prediction")
-    path = f"{out or fresh_dir(spark, 'notebook')}/predictions"
-    written = materialize(preds, path, partition_by=["model_name"])
+    written = materialize(preds, f"{folder}/predictions", partition_by=["model_name"])
     m = written.groupBy("model_name").agg(*regression_aggregates(LABEL, "prediction", ("n_test", "rmse", "mae", "r2")))
     return m.where(F.col("n_test") >= 2).select("model_name", "rmse", "r2", "n_test")
