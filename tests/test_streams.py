@@ -95,3 +95,14 @@ def test_serving_metrics_stream_matches_batch(spark, landed, scratch):
         for q, got in ((0.5, r["p50_latency_ms"]), (0.95, r["p95_latency_ms"])):
             lo, hi = _exact_rank_bounds(values, q)
             assert lo - 1e-9 <= got <= hi + 1e-9
+
+
+def test_new_data_counts_resume_after_stop(spark, sf001, tmp_path):
+    root = landing_folder(sf001, str(tmp_path / "t"), {"incoming": 6}, keep={"incoming": 2})
+    state = str(tmp_path / "state")
+    partial = {r.model_name: r.new_rows for r in counts.stream_new_data_counts(spark, root, state).collect()}
+    land_rest(sf001, root, "incoming", 6)
+    final = counts.stream_new_data_counts(spark, root, state, max_files_per_trigger=2)
+    same(final, monitor.new_data_check(spark, root))
+    for r in final.collect():
+        assert r.new_rows >= partial.get(r.model_name, 0)
