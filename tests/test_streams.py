@@ -106,3 +106,13 @@ def test_new_data_counts_resume_after_stop(spark, sf001, tmp_path):
     same(final, monitor.new_data_check(spark, root))
     for r in final.collect():
         assert r.new_rows >= partial.get(r.model_name, 0)
+
+
+@pytest.mark.parametrize("fn", [windows.stream_drift_windows, windows.stream_accuracy_windows])
+def test_day_windows_resume_after_stop(spark, sf001, tmp_path, fn):
+    root = landing_folder(sf001, str(tmp_path / "t"), {"incoming": 6}, keep={"incoming": 3})
+    state = str(tmp_path / "state")
+    fn(spark, root, state, max_files_per_trigger=1).count()
+    land_rest(sf001, root, "incoming", 6)
+    resumed = fn(spark, root, state, max_files_per_trigger=2)
+    same(resumed, fn(spark, sf001, str(tmp_path / "once")))
