@@ -116,3 +116,13 @@ def test_day_windows_resume_after_stop(spark, sf001, tmp_path, fn):
     land_rest(sf001, root, "incoming", 6)
     resumed = fn(spark, root, state, max_files_per_trigger=2)
     same(resumed, fn(spark, sf001, str(tmp_path / "once")))
+
+
+def test_serving_metrics_stream_resumes_after_stop(spark, sf001, tmp_path):
+    root = landing_folder(sf001, str(tmp_path / "t"), {"requests": 5}, keep={"requests": 3}, order_by="ts")
+    state = str(tmp_path / "state")
+    windows.stream_serving_metrics(spark, root, state).count()
+    land_rest(sf001, root, "requests", 5, order_by="ts")
+    live = windows.stream_serving_metrics(spark, root, state)
+    cols = ["model_name", "window_start", "window_end", "requests", "errors", "error_rate", "mean_latency_ms"]
+    same(live.select(*cols), serving.serving_metrics(spark, root).select(*cols))
