@@ -25,7 +25,7 @@ from modelherd.llm.words import mix, shingle_sets, text_blocks
 
 TREES, BRANCHES, LEVELS = 4, 2, 3
 SKETCH = 128
-LEAF_SETS = 128
+LEAF_SETS = 256
 CLUSTER_SHINGLES = 1_000_000
 _COORDINATES = TREES * BRANCHES * LEVELS
 _FACTORS = mix(np.arange(1, SKETCH + _COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -89,31 +89,44 @@ def _compare_leaves(least: float):
     return run
 
 
+def _counted(nodes: DataFrame) -> DataFrame:
+    """``nodes`` that hold several sets, with their counts.
+
+    The counts are written first: a join of two plain exchanges lets adaptive execution
+    split a node that very many sets share.
+    """
+    return nodes.join(written(nodes.groupBy("node").count().where("count > 1"), "node-counts"), "node")
+
+
 def _candidate_links(sets: DataFrame, least: float) -> DataFrame:
-    """Links that join every pair of sets which shares a node and may be similar enough."""
+    """Links that join every pair of sets which shares a node and may be similar enough.
+
+    A node that keeps over half of its parent's sets would hardly get smaller by branching:
+    its sets are much alike and go to one cluster without a comparison, as do those that
+    still form a large node at the last level.
+    """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     root = sets.select("set_key", "branch", trees)
     first = F.explode(F.array(*[_child(0, F.col("tree"), j, F.lit(0)) for j in range(BRANCHES)]))
     nodes = root.select("set_key", "tree", first.alias("node"))
-    shared = nodes.groupBy("node").count().where("count > 1")
-    members = written(nodes.join(shared, "node").join(sets.select("set_key", "branch", "sketch"), "set_key"), "path-nodes")
-    links, leaves = [], []
+    members = written(_counted(nodes).join(sets.select("set_key", "branch", "sketch"), "set_key").withColumn("above", F.lit(None).cast("long")),
+                      "path-nodes")
+    leaves, alike = [], []
     for level in range(1, LEVELS + 1):
         leaves.append(members.where(F.col("count") <= LEAF_SETS).select("node", "set_key", "sketch"))
         large = members.where(F.col("count") > LEAF_SETS)
-        if level == LEVELS:
-            # These sets agree in every chosen coordinate: they go to one cluster without a comparison.
-            lowest = large.groupBy("node").agg(F.min("set_key").alias("b"))
-            links.append(large.join(lowest, "node").select(F.col("set_key").alias("a"), "b"))
-        else:
+        done = F.lit(level == LEVELS) | F.coalesce(2 * F.col("count") > F.col("above"), F.lit(False))
+        alike.append(large.where(done).select("node", "set_key"))
+        if level < LEVELS:
             child = F.explode(F.array(*[_child(level, F.col("tree"), j, F.col("node")) for j in range(BRANCHES)]))
-            nodes = large.select("set_key", "tree", "branch", "sketch", child.alias("node"))
-            members = written(nodes.join(nodes.groupBy("node").count().where("count > 1"), "node"), "path-nodes")
-    every = leaves[0]
-    for more in leaves[1:]:
-        every = every.unionByName(more)
-    links.append(every.repartition("node").sortWithinPartitions("node").mapInPandas(_compare_leaves(least), "a binary, b binary"))
-    return links[0].unionByName(links[1])
+            nodes = large.where(~done).select("set_key", "tree", "branch", "sketch", F.col("count").alias("above"), child.alias("node"))
+            members = written(_counted(nodes), "path-nodes")
+    leaf, same = leaves[0], alike[0]
+    for more, other in zip(leaves[1:], alike[1:]):
+        leaf, same = leaf.unionByName(more), same.unionByName(other)
+    lowest = written(same.groupBy("node").agg(F.min("set_key").alias("b")), "node-firsts")
+    compared = leaf.repartition("node").sortWithinPartitions("node").mapInPandas(_compare_leaves(least), "a binary, b binary")
+    return compared.unionByName(same.join(lowest, "node").select(F.col("set_key").alias("a"), "b"))
 
 
 def _full_sets(words: int):
