@@ -51,8 +51,11 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
         first = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each text the index of its first word (with the total at the end)."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word (with the total at the end).
+
+    With ``prefix``, only a word's first so many bytes count.
+    """
     space = _SPACE[data]
     start = ~space
     start[1:] &= space[:-1]
@@ -65,6 +68,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     factor = _COEFFICIENTS[place & 0xFFFF]
     if place[np.argmax(place)] > 0xFFFF:
         factor = factor + (place >> 16).astype(np.uint64) * _MIX[0]
+    if prefix:
+        factor[place >= prefix] = 0
     sums = np.add.reduceat(_LOWER[data[starts[0]:]] * factor, starts - starts[0])
     return mix(sums), np.searchsorted(starts, bounds)
 
