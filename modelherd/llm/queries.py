@@ -13,6 +13,7 @@ from modelherd.llm.line_dedup import drop_boilerplate
 from modelherd.llm.near_duplicates import near_duplicates
 from modelherd.llm.nearest import nearest_neighbours
 from modelherd.llm.pieces import decode_pieces, encode_pieces
+from modelherd.llm.repeated_text import remove_repeated_text
 from modelherd.llm.severity import SeverityModel, fit_severity, score_severity
 from modelherd.llm.token_counts import count_tokens
 from modelherd.llm.url_filter import judge_urls
@@ -83,6 +84,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and whether they spell its text again."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), path)
-    found = decode_pieces(encoded, path)
-    return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
+    return spelled_pieces(table(spark, folder, "documents"), path)
+
+
+def spelled_pieces(docs: DataFrame, model: str) -> DataFrame:
+    """(doc_id, piece_ids, n_pieces, same_text): the ids of each text and whether they spell it again."""
+    encoded = encode_pieces(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
+    return decode_pieces(encoded, model).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("same_text"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur again."""
+    found = remove_repeated_text(table(spark, folder, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
