@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-BLOCK_CHARACTERS = 1_000_000
+BLOCK_CHARACTERS = 200_000
 _SPACE = "▁"
 
 
@@ -49,7 +49,8 @@ class PieceModel:
         if any(_SPACE in name.lstrip(_SPACE) for name in self.names):  # then pieces reach over words
             self.words = re.compile("(?s).+")
         self.sides: dict[int, tuple | None] = {}
-        self.joins: dict[tuple[int, int], bool] = {}
+        self.joins: dict[int, bool] = {}  # by both ids of a pair
+        self.alone: set[int] = set()  # pieces that merging does make
         letters = sorted(set("".join(self.names)))
         self.letters = np.array([ord(x) for x in letters], np.uint32)
         known = sorted(self.names)
@@ -66,7 +67,7 @@ class PieceModel:
     def _keys(self, table: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(table).view(f"S{2 * self.longest}").ravel()
 
-    def _sides(self, piece: int, name: str) -> tuple | None:
+    def _sides(self, name: str) -> tuple | None:
         """How the first and the last symbol of a piece grow while it is merged: lists of
         (symbol, rank of the merge that made it). None for a piece that merging never makes."""
         parts = list(name)
@@ -84,6 +85,14 @@ class PieceModel:
                 right.append((parts[-1], best))
         return left, right
 
+    def _follows(self, previous: int, piece: int) -> bool:
+        """Whether merging can leave ``piece`` right after the piece ``previous``, or after none (0)."""
+        for i in (previous, piece):
+            if i not in self.sides:
+                self.sides[i] = self._sides(self.processor.id_to_piece(i)) if i else None
+        own, before = self.sides[piece], self.sides[previous]
+        return own is not None and (not previous or self._stay_apart(before, own))
+
     def _stay_apart(self, first: tuple, second: tuple) -> bool:
         """Whether merging leaves the border between two neighbouring pieces."""
         a, b, i, j = first[1], second[0], 0, 0
@@ -131,28 +140,21 @@ class PieceModel:
         """Ids of each word by itself, as the text it stands in has them."""
         text = np.frombuffer("\0".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         size = len(text)
-        last: list = [None] * (size + 1)  # the piece that ends here on the best way, or 0 where a word starts
-        begin = 0
-        for word in words:
-            last[begin] = 0
-            begin += len(word) + 1
-        sides, joins, names = self.sides, self.joins, self.processor.id_to_piece
-        before: list = [0] * (size + 1)
+        last = [0] * (size + 1)  # the piece that ends here on the best way; 0 where a word starts or an unknown character ends
+        joins, alone = self.joins, self.alone
+        before = [0] * (size + 1)
         done = -1
         for start, end, piece in zip(*(x.tolist() for x in self._edges(text))):
             if end == done:
                 continue
-            if piece not in sides:
-                sides[piece] = self._sides(piece, names(piece))
-            own = sides[piece]
-            if own is None:
-                continue
             previous = last[start]
-            if previous:  # else a word starts here or a character without a piece ends
-                pair = previous, piece
+            if previous or piece not in alone:
+                pair = previous << 32 | piece
                 apart = joins.get(pair)
                 if apart is None:
-                    apart = joins[pair] = self._stay_apart(sides[previous], own)
+                    apart = joins[pair] = self._follows(previous, piece)
+                    if not previous and apart:
+                        alone.add(piece)
                 if not apart:
                     continue
             last[end], before[end], done = piece, start, end
