@@ -73,7 +73,9 @@ def fit_severity(labelled: DataFrame, grade: str = "grade", text: str = "text",
     task fits the model. With one grade or none to learn from, every text gets that grade.
     """
     rows = labelled.select(F.col(f"`{grade}`").cast("int").alias("grade"), F.col(f"`{text}`").alias("text")).where("grade is not null and text is not null")
-    rows = rows.orderBy(F.xxhash64("text"), "grade").limit(most_rows).select("grade", F.col("text").cast("binary").alias("body"))
+    order = F.xxhash64("text")
+    last = rows.select(order.alias("order")).orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
+    rows = rows.where(order <= F.lit(last)).orderBy(order, "grade").limit(most_rows).select("grade", F.col("text").cast("binary").alias("body"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grades, parts, rows = [], [], 0
