@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelherd.llm.scratch import written
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -35,7 +37,7 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     names a new column for the number of lines that went. Pages with a null host or text
     are left as they are (``dropped`` is 0).
     """
-    known = boilerplate_lines(pages, host, text, ratio, least_pages)
+    known = written(boilerplate_lines(pages, host, text, ratio, least_pages), "boilerplate")  # its true size decides how it is joined
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
     body = F.col("page").getField(text)
     joined = rows.join(known, F.col("page").getField(host) == known["host"], "left")

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelherd.llm.scratch import written
+
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 _SPLIT = re.compile(r"(?<=\S) (?=\S)")
 _counters: dict[str, Callable[[list[str]], list[int]]] = {}
@@ -99,4 +101,4 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, doc_id: str = "doc
     rows = rows.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
     missing = rows.select("digest", "text").join(known(), "digest", "left_anti").dropDuplicates(["digest"])
     missing.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return rows.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "digest").join(known(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    return rows.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "digest").join(written(known(), "counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
