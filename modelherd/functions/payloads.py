@@ -23,9 +23,16 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def request_records(payload: str | Column) -> Column:
-    """The payload's dataframe_records as array<variant>, or null unless it is an array of objects."""
-    doc = F.try_parse_json(col_of(payload))
-    recs = F.try_variant_get(doc, "$.dataframe_records", "array<variant>")
+    """The payload's dataframe_records as array<variant>, or null unless it is an array of objects.
+
+    The parser stops at the end of the first JSON value. The payload is therefore read as the
+    first element of an array that its digest ends: text after the payload's object moves the
+    digest from second place or breaks the array.
+    """
+    text = col_of(payload)
+    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    alone = F.try_variant_get(doc, "$[1]", "string") == F.md5(text)
+    recs = F.when(alone, F.try_variant_get(doc, "$[0].dataframe_records", "array<variant>"))
     all_objects = F.forall(recs, lambda r: F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False)))
     return F.when(all_objects, recs)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelherd.operators import registry
 from modelherd.session import fresh_dir
@@ -17,7 +18,7 @@ def register_versions(spark: SparkSession, root: str, out: str | None = None) ->
     new = registry.register_versions(t.runs, t.versions)
     folder = out or fresh_dir(spark, "registry")
     added = materialize(new, f"{folder}/registered")
-    snapshot = t.versions.select("model_name", "version", "run_id", "stage").unionByName(added)
+    snapshot = t.versions.unionByName(added.withColumn("stage_ts", F.current_timestamp()))
     table_overwrite(snapshot, f"{folder}/versions")
     return added
 

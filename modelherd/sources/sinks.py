@@ -39,8 +39,8 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], fm
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row, replacing an earlier export at the same path."""
-    df.write.mode("overwrite").json(path)
+    """Write one JSON object per row with all fields, null ones too, replacing an earlier export at the same path."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
