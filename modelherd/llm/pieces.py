@@ -195,7 +195,7 @@ class PieceModel:
         each = lengths[code] if len(lengths) else np.zeros(0, np.int64)
         ends = np.cumsum(each)
         first = (np.cumsum(lengths) - lengths)[code] if len(lengths) else each
-        ids = flat[np.repeat(first - ends + each, each) + np.arange(each.sum())] if len(flat) else flat
+        ids = flat[np.repeat((first - ends + each).astype(np.int32), each) + np.arange(each.sum(), dtype=np.int32)] if len(flat) else flat
         return ids, np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
