@@ -22,6 +22,14 @@ BLOCK_CHARACTERS = 200_000
 _SPACE = "▁"
 
 
+class _Places(dict):
+    """Words numbered in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class PieceModel:
     """The vocabulary of a byte-pair SentencePiece model with byte fallback."""
 
@@ -174,12 +182,12 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after each other, and the bounds of each text's."""
-        place: dict[str, int] = {}
+        place = _Places()
         codes, counts = [], []
         for text in texts:
             text = self.processor.normalize(text)
             found = self.words.findall(text)
-            codes.append(np.fromiter((place.setdefault(word, len(place)) for word in found), np.int64, len(found)))
+            codes.append(np.fromiter(map(place.__getitem__, found), np.int64, len(found)))
             counts.append(len(found))
         words, encoded, some, size = list(place), [], [], 0
         for word in words:
