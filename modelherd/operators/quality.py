@@ -37,15 +37,18 @@ def good_rows(incoming: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 def clean_observations(observations: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """Training-ready rows: valid, copies collapsed, conflicting ids dropped, segment normalised.
 
-    One aggregation by obs_id keeps the smallest and largest whole row; an id whose
-    two differ had copies that disagree and is dropped. Valid rows hold no NaN, so
-    row equality is exact.
+    One aggregation by obs_id keeps one whole row and the smallest and largest row hash; an
+    id whose two hashes differ had copies that disagree and is dropped. The id comes from
+    the grouping, so a later filter on it or on its split runs before the shuffle.
     """
     cols = observations.columns
-    valid = observations.where(all_finite([*features, label]))
-    row = F.struct(*[F.col(c) for c in cols])
-    per_id = valid.groupBy("obs_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    kept = per_id.where(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
+    rest = [c for c in cols if c != "obs_id"]
+    # A hash skips nulls, so which columns are null is hashed too.
+    digest = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
+    valid = observations.where(all_finite([*features, label])).withColumn("row_hash", digest)
+    per_id = valid.groupBy("obs_id").agg(
+        F.min(F.struct(*rest)).alias("row"), F.min("row_hash").alias("lo"), F.max("row_hash").alias("hi"))
+    kept = per_id.where(F.col("lo") == F.col("hi")).select("obs_id", "row.*")
     return kept.withColumn("segment", normalise_label("segment")).select(*cols)
 
 
