@@ -118,10 +118,18 @@ def apply_promotions(versions: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def stage_transition(runs: DataFrame, versions: DataFrame) -> DataFrame:
-    """Apply ``promotion_decision``: winners to Production, the versions they replace archived."""
+    """Apply ``promotion_decision``: winners to Production, the versions they replace archived.
+
+    Every column of ``versions`` stays; a row whose stage changes gets the current time as its
+    ``stage_ts``, where there is such a column.
+    """
     winners = (promotion_decision(runs, versions).where("promote")
                .select("model_name", F.col("candidate_version").alias("version")))
-    return apply_promotions(versions, winners).select("model_name", "version", "run_id", "stage")
+    after = apply_promotions(versions.withColumn("stage before", F.col("stage")), winners)
+    if "stage_ts" in versions.columns:
+        moved = ~F.col("stage").eqNullSafe(F.col("stage before"))
+        after = after.withColumn("stage_ts", F.when(moved, F.current_timestamp()).otherwise(F.col("stage_ts")))
+    return after.select(*versions.columns)
 
 
 def best_run_per_model(runs: DataFrame, versions: DataFrame) -> DataFrame:

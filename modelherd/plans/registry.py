@@ -44,7 +44,7 @@ def stage_transition(spark: SparkSession, root: str, out: str | None = None) ->
     """Registry snapshot after promotion, written to a new folder and read back."""
     t = Tables(spark, root)
     path = f"{out or fresh_dir(spark, 'registry')}/versions"
-    return materialize(registry.stage_transition(t.runs, t.versions), path)
+    return materialize(registry.stage_transition(t.runs, t.versions), path).select("model_name", "version", "run_id", "stage")
 
 
 def best_run_per_model(spark: SparkSession, root: str) -> DataFrame:

@@ -149,6 +149,9 @@ def test_stage_transition_archives_replaced_version(spark):
     runs = rows(spark, [("r1", {"rmse": 3.0}), ("r2", {"rmse": 2.0})], "run_id string, metrics map<string,double>")
     got = {r.version: r.stage for r in registry.stage_transition(runs, versions).collect()}
     assert got == {1: "Archived", 2: "Production"}
+    dated = versions.unionByName(rows(spark, [("n", 1, "r3", "Production")], versions.schema)).withColumn("stage_ts", F.lit(T0))
+    times = {(r.model_name, r.version): r.stage_ts for r in registry.stage_transition(runs, dated).collect()}
+    assert times["n", 1] < min(times["m", 1], times["m", 2])
 
 
 def _req(spark, payloads):
