@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from modelherd.plans import data, ingest, monitor, serving, training
@@ -80,6 +81,21 @@ def test_monitor_job_reports_decision_and_rerun_retrains_nothing(spark, sf001, s
     assert not any(r.retrained for r in again)
 
 
+def test_monitor_job_takes_up_retraining_that_finished_before_a_stop(spark, sf001, scratch, monkeypatch):
+    state = f"{scratch}/state"
+
+    def stopped(*args, **kwargs):
+        raise InterruptedError("stopped for the test")
+
+    finished = training.retrain
+    monkeypatch.setattr(training, "retrain", lambda *a, **k: finished(*a, **k) and stopped())
+    with pytest.raises(InterruptedError):
+        training.monitor_and_retrain_job(spark, sf001, f"{scratch}/m1", state)
+    monkeypatch.setattr(training, "retrain", stopped)
+    resumed = training.monitor_and_retrain_job(spark, sf001, f"{scratch}/m2", state).collect()
+    assert any(r.retrained for r in resumed) and all(r.retrained == r.retrain for r in resumed)
+
+
 def test_ingest_job_counts_add_up_and_rerun_changes_nothing(spark, sf001, scratch):
     state = f"{scratch}/ingest"
     report = ingest.ingest_incoming_job(spark, sf001, state).collect()
