@@ -1,60 +1,92 @@
 """Scoring captured requests as they arrive, in place of a real-time endpoint.
 
-Routes and coefficients are frozen at start into a serving snapshot. The stream drops
-request ids it has already seen with a state keyed by request id, kept for a window of
-processing time; each micro-batch then routes and scores its rows and writes them under
-its own batch folder, partitioned by date. A replayed batch overwrites its own folder
-and the state is restored from the checkpoint, so no request is written twice, and
-no row is ever dropped for arriving late.
+Coefficients are frozen at start; routes are kept as snapshots with the time from which each
+holds, so traffic moves to another version while the stream runs. The log is partitioned by date
+and, below that, by micro-batch. A batch leaves out the request ids that earlier batches wrote
+for its own dates: a copy carries the timestamp of the first capture, so it is recognised
+whenever it comes, at the cost of reading the ids of a few dates. A replayed batch overwrites its
+own folders, so no request is written twice, and no row is ever dropped for arriving late.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from modelherd.functions.columns import utc_day
 from modelherd.operators import serving
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_overwrite
+from modelherd.sources.sinks import table_exists, table_overwrite
 from modelherd.sources.tables import REQUESTS, Tables
-from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of
-
-# How long after a request is first processed a copy of it is still recognised: twice
-# the six hours by which a copy may be captured after the first capture, so a stream
-# stopped for up to six hours still catches every copy.
-DEDUPE_WINDOW = "12 hours"
+from modelherd.streaming.common import file_stream, run_available, source_of
 
 LOG_COLUMNS = ["request_id", "model_name", "ts", "date", "target", "version", "status", "error", "predictions",
                "latency_ms"]
+ONCE = {"availableNow": True}
+CONTINUOUS = {"processingTime": "1 second"}
+ROUTE_CHANGE = datetime(2026, 1, 16, tzinfo=timezone.utc)
+
+
+def set_routes(spark: SparkSession, state: str, routes: DataFrame, versions: DataFrame, since: datetime | None = None) -> None:
+    """Store the routes that hold for requests from ``since`` on, or from the start.
+
+    A running stream reads the snapshots anew in each micro-batch. Requests that were served
+    before a snapshot was stored keep the answer they got.
+    """
+    start = 0 if since is None else int(since.timestamp() * 1_000_000)
+    table_overwrite(serving.resolved_routes(routes, versions), f"{state}/config/routes/since={start}")
 
 
-def freeze_serving_config(spark: SparkSession, root: str, state: str) -> tuple[DataFrame, DataFrame]:
-    """Resolve routes and per-version coefficients once and store them for the stream's lifetime."""
+def freeze_serving_config(spark: SparkSession, root: str, state: str) -> None:
+    """Resolve the first routes and the coefficients of every version and store them for the stream."""
     t = Tables(spark, root)
-    table_overwrite(serving.resolved_routes(t.routes, t.versions), f"{state}/config/routes")
+    set_routes(spark, state, t.routes, t.versions)
     table_overwrite(serving.version_coefficients(t.versions, t.coefficients), f"{state}/config/coefficients")
-    return spark.read.parquet(f"{state}/config/routes"), spark.read.parquet(f"{state}/config/coefficients")
-
 
-def start_scoring(spark: SparkSession, requests: DataFrame, routes: DataFrame, coefs: DataFrame, log: str,
-                  checkpoint: str):
-    """Start the scoring stream; its log is ``log`` partitioned by batch_id and date.
 
-    Repeated request ids are dropped by the stream's own state, keyed by request id and
-    kept for ``DEDUPE_WINDOW`` of processing time. The clock is the micro-batch's own
-    time, which only moves forward, so no row is ever behind the watermark and none is
-    dropped as late; the state holds only the ids seen within the window.
+def _not_served(rows: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """One row per request id that no earlier batch wrote for the dates of these rows."""
+    spark = rows.sparkSession
+    dates = [r.date for r in rows.select(utc_day("ts").alias("date")).distinct().collect()]
+    folders = [f"{log}/date={date or '__HIVE_DEFAULT_PARTITION__'}" for date in dates]
+    folders = [folder for folder in folders if table_exists(spark, folder)]
+    distinct = rows.dropDuplicates(["request_id"])
+    if not folders:
+        return distinct
+    served = spark.read.schema("request_id bigint, date date, batch_id bigint").option("basePath", log).parquet(*folders)
+    return distinct.join(served.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
+
+
+def _serve(rows: DataFrame, state: str) -> DataFrame:
+    """Route and score each row with the routes of its time."""
+    spark = rows.sparkSession
+    coefs = spark.read.parquet(f"{state}/config/coefficients")
+    routes = spark.read.parquet(f"{state}/config/routes")
+    starts = sorted(int(r.since) for r in routes.select("since").distinct().collect())
+    place = sum((F.coalesce(F.unix_micros("ts") >= since, F.lit(False)).cast("int") for since in starts[1:]), F.lit(0))
+    parts = [serving.serve_with(rows.where(place == k), routes.where(F.col("since") == since).drop("since"), coefs)
+             for k, since in enumerate(starts)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def start_scoring(requests: DataFrame, state: str, log: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the scoring stream with the stored routes and coefficients of ``state``.
+
+    ``trigger`` holds the arguments of Spark's stream trigger: ``ONCE`` (default) ends with the
+    rows that are there, ``CONTINUOUS`` keeps serving what lands until the query is stopped.
     """
-    seen = requests.withColumn("seen_at", F.current_timestamp())
-    fresh = seen.withWatermark("seen_at", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*REQUESTS.fieldNames())
-        table_overwrite(serving.serve_with(rows, routes, coefs), batch_folder(log, batch_id), partition_by=["date"])
+        rows = _not_served(batch.select(*REQUESTS.fieldNames()), log, batch_id)
+        (_serve(rows, state).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(log))
 
-    return (fresh.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (requests.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", f"{state}/_checkpoint_scoring")
+            .trigger(**(trigger or ONCE)).start())
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:
@@ -63,11 +95,11 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
 
 def score_stream_to_log(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None = None) -> str:
     """Run the scoring stream over the requests table; returns the inference-log path."""
-    routes, coefs = freeze_serving_config(spark, root, state)
+    freeze_serving_config(spark, root, state)
     folder, glob = source_of(spark, root, "requests")
     stream = file_stream(spark, folder, REQUESTS, glob, max_files_per_trigger)
     log = f"{state}/inference_log"
-    run_available(start_scoring(spark, stream, routes, coefs, log, f"{state}/_checkpoint_scoring"))
+    run_available(start_scoring(stream, state, log))
     return log
 
 
@@ -76,3 +108,38 @@ def stream_score_requests(spark: SparkSession, root: str, out: str | None = None
     """Score the requests table as a stream and return the inference log once all rows are in."""
     state = out or fresh_dir(spark, "stream-score")
     return read_log(spark, score_stream_to_log(spark, root, state, max_files_per_trigger))
+
+
+def traffic_by_version(log: DataFrame) -> DataFrame:
+    """Requests, errors, first and last time and mean latency per model and version that answered."""
+    return log.groupBy("model_name", "version").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_if(F.col("status") == "error").cast("bigint").alias("errors"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.avg("latency_ms").alias("mean_latency_ms"))
+
+
+def start_endpoint(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Serve the requests that land in ``root`` into ``<state>/inference_log`` until the query is stopped."""
+    folder, glob = source_of(spark, root, "requests")
+    stream = file_stream(spark, folder, REQUESTS, glob, max_files_per_trigger)
+    return start_scoring(stream, state, f"{state}/inference_log", CONTINUOUS)
+
+
+def stream_live_endpoint(spark: SparkSession, root: str, out: str | None = None, change: datetime = ROUTE_CHANGE,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Traffic per model and version while every routed model moves to its latest version at ``change``.
+
+    The request's own time decides which routes it gets, however late it was captured.
+    """
+    state = out or fresh_dir(spark, "live-endpoint")
+    t = Tables(spark, root)
+    freeze_serving_config(spark, root, state)
+    latest = t.routes.select("model_name").distinct().select(
+        "model_name", F.lit("latest").alias("target"), F.lit(100).alias("traffic_percentage"))
+    set_routes(spark, state, latest, t.versions, change)
+    query = start_endpoint(spark, root, state, max_files_per_trigger)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return traffic_by_version(read_log(spark, f"{state}/inference_log"))

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from modelherd.operators.serving import serve
 from modelherd.plans import data, monitor, serving
+from modelherd.sources.tables import Tables
 from modelherd.streaming import counts, ingest, scoring, windows
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.landing import land_rest, landing_folder
@@ -52,6 +54,44 @@ def test_score_stream_resumes_after_stop(spark, sf001, tmp_path):
     same(log, serving.serve_requests(spark, root, str(tmp_path / "b")))
 
 
+def test_copy_of_a_request_is_written_once_after_any_pause(spark, sf001, tmp_path):
+    root = landing_folder(sf001, str(tmp_path / "t"), {"requests": 2})
+    state = str(tmp_path / "state")
+    before = scoring.stream_score_requests(spark, root, state).count()
+    for day in (1, 2):  # restarts after which only copies land; nothing about them depends on the clock
+        spark.read.parquet(f"{root}/requests.parquet").limit(500).coalesce(1).write.parquet(str(tmp_path / f"copy{day}"))
+        copy = next((tmp_path / f"copy{day}").glob("*.parquet"))
+        copy.rename(f"{root}/requests.parquet/late-{day}.parquet")
+        assert scoring.stream_score_requests(spark, root, state).count() == before
+
+
+def test_live_endpoint_serves_each_request_by_the_routes_of_its_time(spark, sf001, landed, scratch):
+    got = scoring.stream_live_endpoint(spark, landed, f"{scratch}/s", max_files_per_trigger=2)
+    t = Tables(spark, sf001)
+    latest = t.routes.select("model_name").distinct().withColumn("target", F.lit("latest")).withColumn("traffic_percentage", F.lit(100))
+    early = F.col("ts") < F.lit(scoring.ROUTE_CHANGE)
+    served = serve(t.requests.where(early), t.routes, t.versions, t.coefficients).unionByName(
+        serve(t.requests.where(~early), latest, t.versions, t.coefficients))
+    same(got, scoring.traffic_by_version(served))
+
+
+def test_endpoint_serves_requests_that_land_while_it_runs(spark, sf001, tmp_path):
+    root = landing_folder(sf001, str(tmp_path / "t"), {"requests": 3}, keep={"requests": 1})
+    state = str(tmp_path / "state")
+    scoring.freeze_serving_config(spark, root, state)
+    query = scoring.start_endpoint(spark, root, state)
+    try:
+        query.processAllAvailable()
+        first = scoring.read_log(spark, f"{state}/inference_log").count()
+        land_rest(sf001, root, "requests", 3)
+        query.processAllAvailable()
+        log = scoring.read_log(spark, f"{state}/inference_log")
+        assert 0 < first < log.count() and query.isActive
+    finally:
+        query.stop()
+    same(log, serving.serve_requests(spark, root, str(tmp_path / "b")))
+
+
 def test_new_data_counts_stream_equals_batch_and_never_decreases(spark, landed, scratch):
     got = counts.stream_new_data_counts(spark, landed, f"{scratch}/s", max_files_per_trigger=1)
     same(got, monitor.new_data_check(spark, landed))
