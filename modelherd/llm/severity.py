@@ -45,17 +45,32 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1), np.log1p(counts)
 
 
-def _telling(grades: np.ndarray, row: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """Buckets in enough texts whose share of higher grades differs clearly from the average."""
-    high = grades > 0
-    texts, found = np.bincount(bucket, minlength=1 << BUCKET_BITS), np.bincount(bucket, high[row], 1 << BUCKET_BITS)
-    spread = np.sqrt(texts * high.mean() * (1 - high.mean()))
-    return (texts >= LEAST_TEXTS) & (np.abs(found - texts * high.mean()) > LEAST_DEVIATIONS * spread)
-
-
-def _fit(grades: np.ndarray, row: np.ndarray, bucket: np.ndarray, value: np.ndarray, split: bool, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    keep = _telling(grades, row, bucket)[bucket]
-    row, bucket, value = row[keep], bucket[keep], value[keep]
+class _Features:
+    """Features of the labelled texts, kept small until it is known which buckets tell grades apart."""
+
+    def __init__(self):
+        self.grades = np.zeros(0, np.int64)
+        self.texts, self.high = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, grades: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> None:
+        row, bucket, value = _features(data, bounds)
+        self.texts += np.bincount(bucket, minlength=1 << BUCKET_BITS)
+        self.high += np.bincount(bucket, grades[row] > 0, 1 << BUCKET_BITS)
+        self.parts.append(((row + len(self.grades)).astype(np.int32), bucket.astype(np.int32), value.astype(np.float32)))
+        self.grades = np.concatenate([self.grades, grades])
+
+    def telling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features in enough texts whose share of higher grades differs clearly from the average."""
+        share = (self.grades > 0).mean()
+        spread = np.sqrt(self.texts * share * (1 - share))
+        keep = (self.texts >= LEAST_TEXTS) & (np.abs(self.high - self.texts * share) > LEAST_DEVIATIONS * spread)
+        row, bucket, value = (np.concatenate(x) for x in zip(*[tuple(x[keep[part[1]]] for x in part) for part in self.parts]))
+        return row.astype(np.int64), bucket.astype(np.int64), value.astype(np.float64)
+
+
+def _fit(features: _Features, split: bool, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    grades, (row, bucket, value) = features.grades, features.telling()
     weights, thresholds = _solve(grades, row, bucket, value, penalty, steps)
     if split and len(thresholds):
         scores, top = np.bincount(row, value * weights[bucket], len(grades)), grades == grades.max()
@@ -78,15 +93,13 @@ def fit_severity(labelled: DataFrame, grade: str = "grade", text: str = "text",
     rows = rows.where(order <= F.lit(last)).orderBy(order, "grade").limit(most_rows).select("grade", F.col("text").cast("binary").alias("body"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grades, parts, rows = [], [], 0
+        features = _Features()
         for batch in batches:
-            grades += batch.column("grade").to_pylist()
-            for _, data, bounds in text_blocks(batch.column("body")):
-                row, bucket, value = _features(data, bounds)
-                parts.append((row + rows, bucket, value))
-                rows += len(bounds) - 1
-        if rows:
-            weights, thresholds = _fit(np.array(grades), *map(np.concatenate, zip(*parts)), split_top, penalty, steps)
+            grades = np.array(batch.column("grade").to_pylist(), np.int64)
+            for first, data, bounds in text_blocks(batch.column("body")):
+                features.add(grades[first:first + len(bounds) - 1], data, bounds)
+        if len(features.grades):
+            weights, thresholds = _fit(features, split_top, penalty, steps)
             yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary()), pa.array([thresholds.tobytes()], pa.binary())],
                                              ["weights", "thresholds"])
 
