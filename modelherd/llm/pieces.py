@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -187,19 +188,26 @@ class PieceModel:
         for text in texts:
             text = self.processor.normalize(text)
             found = self.words.findall(text)
-            codes.append(np.fromiter(map(place.__getitem__, found), np.int64, len(found)))
+            codes.append(np.fromiter(map(place.__getitem__, found), np.int32, len(found)))
             counts.append(len(found))
-        words, encoded, some, size = list(place), [], [], 0
-        for word in words:
+        lengths, flat = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+
+        def put(words: list[str]) -> None:
+            encoded = self.encode_words(words)
+            lengths.append(np.fromiter(map(len, encoded), np.int32, len(encoded)))
+            flat.append(np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths[-1].sum())))
+
+        some, size = [], 0
+        for word in place:
             some.append(word)
             size += len(word)
             if size > BLOCK_CHARACTERS:
-                encoded += self.encode_words(some)
+                put(some)
                 some, size = [], 0
-        encoded += self.encode_words(some) if some else []
-        lengths = np.array([len(ids) for ids in encoded], np.int64)
-        flat = np.array([i for ids in encoded for i in ids], np.int32)
-        code = np.concatenate(codes) if codes else np.zeros(0, np.int64)
+        if some:
+            put(some)
+        lengths, flat = np.concatenate(lengths).astype(np.int64), np.concatenate(flat)
+        code = np.concatenate(codes) if codes else np.zeros(0, np.int32)
         each = lengths[code] if len(lengths) else np.zeros(0, np.int64)
         ends = np.cumsum(each)
         first = (np.cumsum(lengths) - lengths)[code] if len(lengths) else each
