@@ -81,16 +81,19 @@ def _fit(features: _Features, split: bool, penalty: float, steps: int) -> tuple[
 
 def fit_severity(labelled: DataFrame, grade: str = "grade", text: str = "text", most_rows: int = 10_000, split_top: bool = False,
                  penalty: float = 1.0, steps: int = 300) -> SeverityModel:
-    """Fit on at most ``most_rows`` labelled texts, those with the smallest text hashes.
+    """Fit on at most ``most_rows`` different labelled texts, those with the smallest hashes.
 
+    Copies of a text count once, so that a much-copied one weighs no more than others, with
+    the grade that most of them have (the lowest such grade at a tie).
     ``grade`` holds whole numbers from 0. With ``split_top`` the highest grade is cut in two at
     the median score of a first fit, for labels that only say yes or no. Rows with a null grade or text are not used. One
     task fits the model. With one grade or none to learn from, every text gets that grade.
     """
     rows = labelled.select(F.col(f"`{grade}`").cast("int").alias("grade"), F.col(f"`{text}`").alias("text")).where("grade is not null and text is not null")
     order = F.xxhash64("text")
-    last = rows.select(order.alias("order")).orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
-    rows = rows.where(order <= F.lit(last)).orderBy(order, "grade").limit(most_rows).select("grade", F.col("text").cast("binary").alias("body"))
+    last = rows.select(order.alias("order")).distinct().orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
+    rows = (rows.where(order <= F.lit(last)).groupBy(order.alias("order")).agg(F.mode("grade", True).alias("grade"), F.first("text").alias("text"))
+            .orderBy("order").limit(most_rows).select("grade", F.col("text").cast("binary").alias("body")))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _Features()
