@@ -12,11 +12,14 @@ from modelherd.llm.html_text import extract_text
 from modelherd.llm.line_dedup import drop_boilerplate
 from modelherd.llm.near_duplicates import near_duplicates
 from modelherd.llm.nearest import nearest_neighbours
+from modelherd.llm.phrases import collocations
 from modelherd.llm.pieces import decode_pieces, encode_pieces
+from modelherd.llm.quality import quality_scores
 from modelherd.llm.repeated_text import remove_repeated_text
 from modelherd.llm.severity import SeverityModel, fit_severity, score_severity
 from modelherd.llm.token_counts import count_tokens
 from modelherd.llm.url_filter import judge_urls
+from modelherd.llm.vector_codes import codebook_digest, encode_vectors, with_label_error
 from modelherd.session import fresh_dir
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -98,3 +101,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeated_text(table(spark, folder, "documents"), length=400)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases that occur most above chance, with exact counts."""
+    return collocations(table(spark, folder, "documents")).withColumnRenamed("group", "lang")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, their errors, and the digest of the codebooks they refer to."""
+    coded, codebooks = encode_vectors(table(spark, folder, "embeddings"), "embedding")
+    found = with_label_error(coded).withColumn("codebooks_sha256", F.lit(codebook_digest(codebooks)))
+    return found.select(F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four fifths of the ids."""
+    found = quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"), "crc32(cast(doc_id as string)) % 5 = 0")
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
