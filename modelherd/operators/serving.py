@@ -8,12 +8,12 @@ allows. Payload parsing and scoring are column expressions with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelherd.functions.columns import keyed_uniform, utc_day, utc_floor, weight_of, MICROS_PER_HOUR
+from modelherd.functions.columns import keyed_uniform, linear_prediction, utc_day, utc_floor, weight_of, MICROS_PER_HOUR
 from modelherd.functions.joins import broadcast_if_small
 from modelherd.functions.payloads import NO_MODEL, payload_error, record_values, request_records
 from modelherd.operators.registry import PRODUCTION, highest_in_stage
@@ -135,6 +135,20 @@ def version_coefficients(versions: DataFrame, coefficients: DataFrame, features:
     return v.join(c, "run_id", "inner").drop("run_id")
 
 
+def send_all_traffic(routes: DataFrame, winners: DataFrame) -> DataFrame:
+    """``routes`` where each model of ``winners`` (model_name, version) has one route, to that version; other models keep theirs."""
+    moved = winners.select("model_name", F.col("version").cast("string").alias("target"), F.lit(100).alias("traffic_percentage"))
+    return routes.join(winners.select("model_name"), "model_name", "left_anti").select(*routes.columns).unionByName(moved)
+
+
+def answer_on_routes(routes: DataFrame, versions: DataFrame, coefficients: DataFrame, record: Mapping[str, float]) -> DataFrame:
+    """Every route with the version it leads to and that version's prediction for ``record`` (null without version or coefficients)."""
+    coefs = version_coefficients(versions, coefficients, list(record))
+    answer = linear_prediction("intercept", {f: f"w_{f}" for f in record}, {f: F.lit(v) for f, v in record.items()})
+    found = resolved_routes(routes, versions).select("model_name", "target", "traffic_percentage", "version")
+    return found.join(coefs, ["model_name", "version"], "left").select(*found.columns, answer.alias("test_prediction"))
+
+
 def _score(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add status, error and predictions to rows holding ``records`` and (possibly null) weights."""
     err = payload_error(F.col("records"), features)

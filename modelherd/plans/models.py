@@ -9,6 +9,7 @@ from modelherd.functions.metrics import regression_aggregates
 from modelherd.operators import fitting, quality, registry, scoring
 from modelherd.operators.splits import TEST, TRAIN, with_split
 from modelherd.session import fresh_dir
+from modelherd.sources.registry_store import registry_tables
 from modelherd.sources.sinks import materialize, table_overwrite
 from modelherd.sources.tables import FEATURES, LABEL, Tables
 
@@ -31,10 +32,10 @@ def fit_elastic_net_per_model(spark: SparkSession, root: str) -> DataFrame:
     return fitting.coefficient_terms(fitting.fit_elastic_net(train))
 
 
-def batch_score_incoming(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def batch_score_incoming(spark: SparkSession, root: str, out: str | None = None, registry_path: str | None = None) -> DataFrame:
     """Score every incoming row with its model's production coefficients; the scored rows are
     written as a table and read back."""
-    t = Tables(spark, root)
+    t = registry_tables(spark, root, registry_path)
     coefs = registry.production_coefficients(t.versions, t.coefficients)
     scored = scoring.batch_score(t.incoming, coefs).select("obs_id", "model_name", "version", "event_ts", "prediction")
     path = f"{out or fresh_dir(spark, 'scored')}/scored_incoming"

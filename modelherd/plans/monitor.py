@@ -18,11 +18,11 @@ from modelherd.sources.tables import FEATURES, Tables
 
 
 class Signals:
-    """The per-model tables that monitoring queries share, built lazily from one folder."""
+    """The per-model tables that monitoring queries share, built lazily from one folder (or from ``tables``)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None):
         self.spark = spark
-        self.t = Tables(spark, root)
+        self.t = tables or Tables(spark, root)
 
     @property
     def prod(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelherd.operators import registry, serving
 from modelherd.session import fresh_dir
+from modelherd.sources.registry_store import registry_tables
 from modelherd.sources.sinks import append_new
 from modelherd.sources.tables import Tables
 
@@ -47,16 +48,16 @@ def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return serving.approx_latency_percentiles(Tables(spark, root).requests)
 
 
-def served(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def served(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    t = registry_tables(spark, root, registry_path)
     return serving.serve(t.requests, t.routes, t.versions, t.coefficients)
 
 
-def serve_requests(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+def serve_requests(spark: SparkSession, root: str, log: str | None = None, registry_path: str | None = None) -> DataFrame:
     """Route and score the captured requests and append them to an inference log partitioned by
     date; requests already in the log are not appended again. Returns the log."""
     path = log or f"{fresh_dir(spark, 'serving')}/inference_log"
-    append_new(spark, served(spark, root), path, key=["request_id"], partition_by=["date"])
+    append_new(spark, served(spark, root, registry_path), path, key=["request_id"], partition_by=["date"])
     return spark.read.parquet(path).select(
         "request_id", "model_name", "ts", "date", "target", "version", "status", "error", "predictions", "latency_ms")
 

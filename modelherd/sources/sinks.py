@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` (the folder is written whole by one job)."""
+    """Replace the table at ``path`` (the folder is written whole by one job).
+
+    Partitioned rows are first brought together by partition, so that a small one becomes one
+    file; a hot one is split into several again.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -61,8 +68,6 @@ def predictions_sink(scored: DataFrame, path: str, features: list[str], label: s
     The feature columns are packed into one ``array<double>`` so the file stays
     readable by any format, including those that cannot hold Spark's vector type.
     """
-    from pyspark.sql import functions as F
-
     keep = list(partition_by or [])
     out = scored.select(*keep, F.array(*[F.col(f).cast("double") for f in features]).alias("features"),
                         label, prediction)

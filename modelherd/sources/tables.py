@@ -90,11 +90,15 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, root).observations``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, root).observations``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables given by name take the place of the folder's own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         self.spark = spark
         self.root = root
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from modelherd.plans import data, ingest, monitor, serving, training
-from modelherd.plans import registry as registry_plans
+from modelherd.operators import registry
+from modelherd.plans import data, ingest, models, monitor, serving, training
+from modelherd.sources.registry_store import CommitConflict, RegistryStore
 from modelherd.sources.tables import Tables
 
 
@@ -16,8 +17,8 @@ def test_training_job_writes_logs_registers_and_promotes(spark, sf001, scratch):
     res = training.train_regression_job(spark, sf001, out, run_tag="t1").collect()
     assert len(res) > 0
     t = Tables(spark, sf001)
-    runs = spark.read.parquet(f"{out}/registry/runs")
-    versions = spark.read.parquet(f"{out}/registry/versions")
+    after = RegistryStore(spark, f"{out}/registry").latest()
+    runs, versions = after.runs, after.versions
     new_ids = {r.run_id for r in res}
     assert len(new_ids) == len(res)
     logged = runs.where(F.col("run_id").isin(list(new_ids))).collect()
@@ -43,15 +44,12 @@ def test_training_job_writes_logs_registers_and_promotes(spark, sf001, scratch):
 
 
 def test_training_rerun_with_same_run_ids_adds_no_rows(spark, sf001, scratch):
-    first = f"{scratch}/a"
-    training.train_regression_job(spark, sf001, first, run_tag="same")
-    runs1 = spark.read.parquet(f"{first}/registry/runs")
-    versions1 = spark.read.parquet(f"{first}/registry/versions")
-    t = Tables(spark, sf001)
-    second = f"{scratch}/b"
-    training.train_regression(spark, t.observations, runs1, versions1, second, run_tag="same")
-    assert spark.read.parquet(f"{second}/registry/runs").count() == runs1.count()
-    assert spark.read.parquet(f"{second}/registry/versions").count() == versions1.count()
+    shared = f"{scratch}/registry"
+    first = training.train_regression_job(spark, sf001, f"{scratch}/a", "same", shared).collect()
+    counts = lambda: [getattr(RegistryStore(spark, shared).latest(), t).count() for t in ("runs", "versions", "coefficients")]
+    before = counts()
+    assert sorted(training.train_regression_job(spark, sf001, f"{scratch}/b", "same", shared).collect()) == sorted(first)
+    assert counts() == before
 
 
 def test_retraining_compares_on_same_rows_and_records_events(spark, sf001, scratch):
@@ -74,7 +72,7 @@ def test_monitor_job_reports_decision_and_rerun_retrains_nothing(spark, sf001, s
         assert (r.has_new_data, r.drift, r.degraded, r.due, r.retrain, r.reasons) == (
             d.has_new_data, d.drift, d.degraded, d.due, d.retrain, d.reasons)
         assert r.retrained == r.retrain
-    runs = spark.read.parquet(f"{scratch}/m1/retraining/registry/runs")
+    runs = RegistryStore(spark, state).latest().runs
     monitoring_runs = runs.where(F.col("experiment").endswith("-monitor") & F.col("tags")["monitor_date"].isNotNull())
     assert monitoring_runs.select("model_name").distinct().count() >= len(first)
     again = training.monitor_and_retrain_job(spark, sf001, f"{scratch}/m2", state).collect()
@@ -142,28 +140,86 @@ def test_ingest_rerun_after_lost_ledger_quarantines_nothing_twice(spark, sf001,
     assert once == quarantine_rows(landed).count()
 
 
-def test_train_then_monitor_end_to_end_twice(spark, sf001, scratch):
-    train_out = f"{scratch}/train"
-    trained = training.train_regression_job(spark, sf001, train_out, run_tag="life").collect()
-    assert trained
-    t = Tables(spark, sf001)
-    folder = f"{scratch}/tables"
-    for name in ("observations", "incoming", "routes", "monitor_settings", "requests"):
-        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
-    spark.read.parquet(f"{train_out}/registry/runs").write.parquet(f"{folder}/runs.parquet")
-    spark.read.parquet(f"{train_out}/registry/versions").write.parquet(f"{folder}/versions.parquet")
-    saved = training.read_saved_fits(spark, f"{train_out}/models").select("run_id", "features", "weights", "intercept")
-    t.coefficients.unionByName(saved).write.parquet(f"{folder}/coefficients.parquet")
-
-    # The promoted fits are now production, so their runs are the cut-offs.
-    baseline = registry_plans.production_baseline(spark, folder).collect()
+def test_jobs_on_one_registry_continue_each_other(spark, sf001, scratch):
+    shared = f"{scratch}/registry"
+    trained = training.train_regression_job(spark, sf001, f"{scratch}/train", "life", shared).collect()
     promoted = {r.model_name: r.run_id for r in trained if r.promoted}
-    assert {r.model_name: r.run_id for r in baseline if r.model_name in promoted} == promoted
-
-    state = f"{scratch}/state"
-    first = training.monitor_and_retrain_job(spark, folder, f"{scratch}/m1", state).collect()
-    decision = {r.model_name: r.retrain for r in monitor.retrain_decision(spark, folder).collect()}
+    assert promoted
+    after = RegistryStore(spark, shared).latest()
+    tables = after.tables(sf001)
+    production = {r.model_name: r.run_id for r in registry.production_coefficients(tables.versions, tables.coefficients).collect()}
+    assert {m: production[m] for m in promoted} == promoted
+
+    scored = models.batch_score_incoming(spark, sf001, registry_path=shared).where("version is not null").select("model_name", "version").distinct().collect()
+    version = {r.model_name: r.version for r in after.versions.where("stage = 'Production'").collect()}
+    assert scored and {r.model_name: r.version for r in scored} == {r.model_name: version[r.model_name] for r in scored}
+
+    decision = {r.model_name: r.retrain for r in monitor.Signals(spark, sf001, tables).decision().collect()}
+    first = training.monitor_and_retrain_job(spark, sf001, f"{scratch}/m1", shared).collect()
     assert {r.model_name: r.retrain for r in first} == decision
     assert all(r.retrained == r.retrain for r in first)
-    second = training.monitor_and_retrain_job(spark, folder, f"{scratch}/m2", state).collect()
+    second = training.monitor_and_retrain_job(spark, sf001, f"{scratch}/m2", shared).collect()
     assert not any(r.retrained for r in second)
+
+
+def test_deployment_moves_traffic_and_answers_from_the_registry(spark, sf001, scratch):
+    shared = f"{scratch}/registry"
+    routes = training.deploy_models_job(spark, sf001, f"{scratch}/d", registry_path=shared).collect()
+    after = RegistryStore(spark, shared).latest()
+    promoted = {r.model_name: r.run_id for r in after.results.where("promoted").collect()}
+    moved = {r.model_name: r for r in routes if r.moved}
+    assert set(moved) == set(promoted) and len([r for r in routes if r.model_name in promoted]) == len(promoted)
+    versions = {(r.model_name, r.version): (r.run_id, r.stage) for r in after.versions.collect()}
+    weights = {r.run_id: dict(zip(r.features, r.weights)) | {"": r.intercept} for r in after.coefficients.collect()}
+    for name, r in moved.items():
+        assert (r.target, r.traffic_percentage) == (str(r.version), 100)
+        assert versions[name, r.version] == (promoted[name], "Production")
+        w = weights[promoted[name]]
+        assert r.test_prediction == pytest.approx(w[""] + 50 * w["feature1"] + 25 * w["feature2"] + 12.5 * w["feature3"])
+    kept = {(r.model_name, r.target, r.traffic_percentage) for r in Tables(spark, sf001).routes.collect() if r.model_name not in promoted}
+    assert {(r.model_name, r.target, r.traffic_percentage) for r in routes if not r.moved} == kept
+
+
+def test_monitoring_rounds_continue_after_a_stop(spark, sf001, scratch, monkeypatch):
+    whole = training.monitoring_rounds_job(spark, sf001, f"{scratch}/whole").collect()
+    real, calls = training.retrain, []
+
+    def stop_after_second(*args, **kwargs):
+        calls.append(args)
+        found = real(*args, **kwargs)
+        if len(calls) == 2:
+            raise InterruptedError("stopped for the test")
+        return found
+
+    monkeypatch.setattr(training, "retrain", stop_after_second)
+    with pytest.raises(InterruptedError):
+        training.monitoring_rounds_job(spark, sf001, f"{scratch}/parts")
+    resumed = training.monitoring_rounds_job(spark, sf001, f"{scratch}/parts").collect()
+    assert len(calls) == 3  # neither the first round nor the second one's finished retraining ran again
+    key = lambda r: (r.as_of, r.model_name)
+    assert sorted(resumed, key=key) == sorted(whole, key=key)
+
+    store = RegistryStore(spark, f"{scratch}/whole/registry")
+    last = store.latest()
+    production = {r.model_name: r.version for r in registry.highest_in_stage(last.versions).collect()}
+    rounds = sorted({r.as_of for r in whole})
+    assert len(rounds) == 3 and {r.model_name: r.production_version for r in whole if r.as_of == rounds[-1]} == {
+        r.model_name: production.get(r.model_name) for r in whole}
+    assert any(r.promoted for r in whole) and all(r.retrained for r in whole if r.promoted) and all(r.retrain for r in whole if r.retrained)
+    new = last.versions.join(Tables(spark, sf001).versions, ["model_name", "version"], "left_anti")
+    assert new.count() == sum(r.retrained for r in whole) == new.join(last.coefficients, "run_id").count()
+
+
+def test_registry_commits_are_whole_and_refuse_stale_changes(spark, scratch):
+    store = RegistryStore(spark, f"{scratch}/registry")
+    frame = lambda *names: spark.createDataFrame([(n,) for n in names], "name string")
+    names = lambda snapshot: sorted(r.name for r in snapshot.models.collect())
+    first = store.commit(None, "one", replace={"models": frame("a")})
+    second = store.commit(first, "two", append={"models": frame("b")}, replace={"other": frame()})
+    with pytest.raises(CommitConflict):
+        store.commit(first, "late", append={"models": frame("c")})
+    assert names(store.latest()) == ["a", "b"] and names(first) == ["a"] and store.latest().other.count() == 0
+    assert store.find("one").number == 1 and store.find("late") is None
+    for i in range(25):
+        second = store.commit(second, f"more {i}", append={"models": frame(f"x{i}")})
+    assert len(names(store.latest())) == 27 and len(second.parts["models"]) <= 20
