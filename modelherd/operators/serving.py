@@ -191,9 +191,12 @@ def serve_with(requests: DataFrame, resolved: DataFrame, vc: DataFrame, features
                seed: int = 42) -> DataFrame:
     """:func:`serve` with a fixed routing table and per-version coefficients, as a stream uses them."""
     routed = route_with(requests, resolved, seed)
-    rows = routed.withColumn("records", request_records("payload"))
-    joined = rows.join(broadcast_if_small(vc), ["model_name", "version"], "left")
-    scored = _score(joined, features)
+    return answer(routed.join(broadcast_if_small(vc), ["model_name", "version"], "left"), features)
+
+
+def answer(routed: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The inference-log row of each request that carries its target, version, weights and intercept (null: no model)."""
+    scored = _score(routed.withColumn("records", request_records("payload")), features)
     return scored.select("request_id", "model_name", "ts", utc_day("ts").alias("date"), "target", "version",
                          "status", "error", "predictions", "latency_ms")
 

@@ -4,9 +4,12 @@ folders that make replays idempotent, and running a query to the end of its inpu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from modelherd.sources.sinks import materialize, table_exists
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -48,3 +51,16 @@ def source_of(spark: SparkSession, root: str, name: str) -> tuple[str, str | Non
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path, None
     return root.rstrip("/"), f"{name}.parquet"
+
+
+def state_for(state: str, settings: DataFrame) -> tuple[str, DataFrame]:
+    """The folder under ``state`` for a stream with these per-model settings, and the settings as stored there.
+
+    Cut-offs and coefficients decide what earlier batches counted. A stream started again with
+    the same settings continues; after a model was retrained it starts over in a new folder.
+    """
+    spark = settings.sparkSession
+    digest = settings.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*settings.columns)).alias("x")).first()
+    folder = f"{state}/settings={digest['n']}-{(digest['x'] or 0) % 2**64:016x}"
+    path = f"{folder}/settings"
+    return folder, spark.read.parquet(path) if table_exists(spark, f"{path}/_SUCCESS") else materialize(settings, path)

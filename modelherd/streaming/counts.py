@@ -16,15 +16,13 @@ from modelherd.plans.monitor import Signals
 from modelherd.session import fresh_dir
 from modelherd.sources.sinks import table_exists, table_overwrite
 from modelherd.sources.tables import INCOMING
-from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of
+from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of, state_for
 
 
 def stream_new_data_counts(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per model in incoming: rows newer than its production training, counted as they arrive."""
-    state = out or fresh_dir(spark, "stream-counts")
-    table_overwrite(Signals(spark, root).cutoffs.select("model_name", "cutoff"), f"{state}/cutoffs")
-    cutoffs = spark.read.parquet(f"{state}/cutoffs")
+    state, cutoffs = state_for(out or fresh_dir(spark, "stream-counts"), Signals(spark, root).cutoffs.select("model_name", "cutoff"))
     folder, glob = source_of(spark, root, "incoming")
     rows = file_stream(spark, folder, INCOMING, glob, max_files_per_trigger)
     counts = (rows.join(cutoffs, "model_name", "left").groupBy("model_name")

@@ -1,7 +1,7 @@
 """Scoring captured requests as they arrive, in place of a real-time endpoint.
 
-Coefficients are frozen at start; routes are kept as snapshots with the time from which each
-holds, so traffic moves to another version while the stream runs. The log is partitioned by date
+Versions can be added and traffic can move while the stream runs: every micro-batch reads the stored
+coefficients anew, and routes as snapshots with the time from which each holds. The log is partitioned by date
 and, below that, by micro-batch. A batch leaves out the request ids that earlier batches wrote
 for its own dates: a copy carries the timestamp of the first capture, so it is recognised
 whenever it comes, at the cost of reading the ids of a few dates. A replayed batch overwrites its
@@ -10,6 +10,7 @@ own folders, so no request is written twice, and no row is ever dropped for arri
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelherd.functions.columns import utc_day
+from modelherd.functions.columns import utc_day, weight_of
+from modelherd.functions.joins import broadcast_if_small
 from modelherd.operators import serving
 from modelherd.session import fresh_dir
-from modelherd.sources.sinks import table_exists, table_overwrite
-from modelherd.sources.tables import REQUESTS, Tables
+from modelherd.sources.registry_store import RegistryStore, open_registry
+from modelherd.sources.sinks import append_new, table_exists, table_overwrite
+from modelherd.sources.tables import FEATURES, REQUESTS, Tables
 from modelherd.streaming.common import file_stream, run_available, source_of
 
 LOG_COLUMNS = ["request_id", "model_name", "ts", "date", "target", "version", "status", "error", "predictions",
@@ -41,11 +44,16 @@ def set_routes(spark: SparkSession, state: str, routes: DataFrame, versions: Dat
     table_overwrite(serving.resolved_routes(routes, versions), f"{state}/config/routes/since={start}")
 
 
+def add_versions(spark: SparkSession, state: str, versions: DataFrame, coefficients: DataFrame) -> None:
+    """Let a stream, running or not, answer with these versions too; those it knows stay as they are."""
+    append_new(spark, serving.version_coefficients(versions, coefficients), f"{state}/config/coefficients", ["model_name", "version"])
+
+
 def freeze_serving_config(spark: SparkSession, root: str, state: str) -> None:
     """Resolve the first routes and the coefficients of every version and store them for the stream."""
     t = Tables(spark, root)
     set_routes(spark, state, t.routes, t.versions)
-    table_overwrite(serving.version_coefficients(t.versions, t.coefficients), f"{state}/config/coefficients")
+    add_versions(spark, state, t.versions, t.coefficients)
 
 
 def _not_served(rows: DataFrame, log: str, batch_id: int) -> DataFrame:
@@ -73,15 +81,16 @@ def _serve(rows: DataFrame, state: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def start_scoring(requests: DataFrame, state: str, log: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the scoring stream with the stored routes and coefficients of ``state``.
+def start_scoring(requests: DataFrame, state: str, log: str, trigger: dict | None = None, serve: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Start the scoring stream with the stored routes and coefficients of ``state``, or with the answers of ``serve``.
 
     ``trigger`` holds the arguments of Spark's stream trigger: ``ONCE`` (default) ends with the
     rows that are there, ``CONTINUOUS`` keeps serving what lands until the query is stopped.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = _not_served(batch.select(*REQUESTS.fieldNames()), log, batch_id)
-        (_serve(rows, state).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        answered = serve(rows) if serve else _serve(rows, state)
+        (answered.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(log))
 
     return (requests.writeStream.foreachBatch(apply)
@@ -89,6 +98,42 @@ def start_scoring(requests: DataFrame, state: str, log: str, trigger: dict | Non
             .trigger(**(trigger or ONCE)).start())
 
 
+def _serve_latest(rows: DataFrame, store: RegistryStore) -> DataFrame:
+    """Score each row with its model's highest version that had been trained by then, as the registry now stands.
+
+    A model's versions are few, so each row meets them all at once and keeps the one of its time.
+    """
+    now = store.latest()
+    since = now.runs.where("training_ts is not null").select("run_id", F.col("training_ts").alias("since"))
+    trained = now.versions.join(since, "run_id").join(now.coefficients.select("run_id", "features", "weights", "intercept"), "run_id", "left")
+    weights = {f"w_{f}": weight_of("features", "weights", f) for f in FEATURES}
+    known = trained.groupBy("model_name").agg(F.collect_list(F.struct("version", "since", "intercept", *[w.alias(name) for name, w in weights.items()])).alias("known"))
+    fitting = F.array_max(F.filter("known", lambda v: v["since"] <= F.col("ts")))
+    chosen = rows.join(broadcast_if_small(known), "model_name", "left").withColumn("fit", fitting)
+    return serving.answer(chosen.select(*rows.columns, F.lit("latest").alias("target"), "fit.version", "fit.intercept", *[f"fit.{name}" for name in weights]))
+
+
+def start_latest_endpoint(spark: SparkSession, root: str, state: str, store: RegistryStore, max_files_per_trigger: int | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Serve the requests that land in ``root`` with each model's latest version, taking up versions as ``store`` gets them."""
+    folder, glob = source_of(spark, root, "requests")
+    stream = file_stream(spark, folder, REQUESTS, glob, max_files_per_trigger)
+    return start_scoring(stream, state, f"{state}/inference_log", trigger or CONTINUOUS, lambda rows: _serve_latest(rows, store))
+
+
+def stream_latest_endpoint(spark: SparkSession, root: str, out: str | None = None, registry_path: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Serve requests as they arrive, each by the latest version that existed at its time."""
+    state = out or fresh_dir(spark, "latest-endpoint")
+    store, _ = open_registry(spark, root, registry_path or f"{state}/registry")
+    query = start_latest_endpoint(spark, root, state, store, max_files_per_trigger)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_log(spark, f"{state}/inference_log").select("request_id", "model_name", "ts", "version", "status", "error", "predictions")
+
+
 def read_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.parquet(log).select(*LOG_COLUMNS)
 

@@ -7,30 +7,30 @@ the end of its input, the windows the watermark has not yet closed are computed
 from the remaining rows and emitted as the closing output.
 
 Drift and accuracy drop late rows by their own arrival delay (over one day), which
-is a property of the row rather than of the stream, so each micro-batch writes
-mergeable partial aggregates (counts, means, squared deviations) per model and
-day under its batch folder, then re-combines the partials of the windows it touched
-and publishes their updated values. The newest update of a window is its current
-value; it combines the partials exactly, so it does not depend on how rows were cut
-into batches, and a replayed batch overwrites only its own folders.
+is a property of the row rather than of the stream. The stream's state holds the counts,
+means and deviations of every model and day; a micro-batch updates those it touches and
+publishes their new values under its batch folder, so its work does not grow with earlier
+batches. The newest update of a window is its current value, and a replayed batch
+overwrites only its own folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelherd.functions.columns import MICROS_PER_DAY, all_finite, day_start, finite_or_null, utc_day
+from modelherd.functions.metrics import regression_aggregates
 from modelherd.operators import drift as drift_ops
-from modelherd.operators import profiles, registry
+from modelherd.operators import profiles, registry, serving
 from modelherd.operators.monitoring import score_with
 from modelherd.plans.monitor import Signals
 from modelherd.session import fresh_dir
 from modelherd.sources.sinks import materialize, table_exists, table_overwrite
 from modelherd.sources.tables import FEATURES, INCOMING, LABEL
-from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of
+from modelherd.streaming.common import batch_folder, file_stream, run_available, source_of, state_for
 from modelherd.streaming.scoring import LOG_COLUMNS, score_stream_to_log
 
 LATE_AFTER = MICROS_PER_DAY
@@ -43,19 +43,6 @@ def _log_schema(spark: SparkSession, log: str):
     return spark.read.parquet(log).schema
 
 
-def serving_window_metrics(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per model and minute: volume, errors, error rate, mean and approximate p50/p95 latency."""
-    g = rows.groupBy("model_name", F.window("ts", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.count_if(F.col("status") == "error").cast("bigint").alias("errors"),
-        F.avg("latency_ms").alias("mean_latency_ms"),
-        F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("p"),
-    )
-    return g.select("model_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_rate"),
-                    "mean_latency_ms", F.col("p")[0].alias("p50_latency_ms"), F.col("p")[1].alias("p95_latency_ms"))
-
-
 def stream_serving_metrics(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-minute serving metrics over the inference log read as a stream."""
@@ -69,53 +56,24 @@ def stream_serving_metrics(spark: SparkSession, root: str, out: str | None = Non
     def write(batch: DataFrame, batch_id: int) -> None:
         table_overwrite(batch, batch_folder(emitted, batch_id))
 
-    query = (serving_window_metrics(live).writeStream.outputMode("append").foreachBatch(write)
+    query = (serving.serving_metrics(live).writeStream.outputMode("append").foreachBatch(write)
              .option("checkpointLocation", f"{state}/_checkpoint_metrics")
              .trigger(availableNow=True).start())
     run_available(query)
     closed = (spark.read.parquet(emitted).drop("batch_id") if table_exists(spark, emitted)
-              else spark.createDataFrame([], serving_window_metrics(spark.read.parquet(log)).schema))
+              else spark.createDataFrame([], serving.serving_metrics(spark.read.parquet(log)).schema))
     # Closing output: the windows still open when the input ended, from the rows of those windows.
     open_from = closed.agg(F.max("window_end").alias("t")).collect()[0]["t"]
     rows = spark.read.parquet(log).select(*LOG_COLUMNS)
     if open_from is not None:
         rows = rows.where(F.col("ts") >= F.lit(open_from) - F.expr(f"INTERVAL {SERVING_WATERMARK}"))
-    tail = serving_window_metrics(rows).join(closed.select("model_name", "window_start"),
+    tail = serving.serving_metrics(rows).join(closed.select("model_name", "window_start"),
                                              ["model_name", "window_start"], "left_anti")
     table_overwrite(tail, f"{state}/metrics_closing")
     return closed.unionByName(spark.read.parquet(f"{state}/metrics_closing"))
 
 
-def _partial_moments(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per key and feature: n, mean and sum of squared deviations of the finite values."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, f in enumerate(features):
-        v = finite_or_null(f)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), (F.var_pop(v) * F.count(v)).alias(f"q{i}")]
-    wide = rows.groupBy(*keys).agg(*aggs)
-    parts = ", ".join(f"'{f}', n{i}, m{i}, q{i}" for i, f in enumerate(features))
-    return wide.selectExpr(*keys, "n_rows", f"stack({len(features)}, {parts}) AS (feature, n, mean, ssd)")
-
-
-def combine_moments(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge partial (n, mean, ssd) rows into one profile per key and feature, exactly.
-
-    The total ssd is the sum of the parts' ssd plus n_i (mean_i - mean)^2, computed
-    after the overall mean, which keeps full precision.
-    """
-    k = [*keys, "feature"]
-    p = partials.where(F.col("n") > 0)
-    totals = p.groupBy(*k).agg(F.sum("n").alias("tn"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("tm"))
-    j = p.join(totals, k, "inner")
-    ssd = j.groupBy(*k, "tn", "tm").agg(
-        F.sum(F.col("ssd") + F.col("n") * (F.col("mean") - F.col("tm")) ** 2).alias("tssd"))
-    return ssd.select(*k, F.col("tn").cast("bigint").alias("n"), F.col("tm").alias("mean"),
-                      F.when(F.col("tn") >= 2, F.sqrt(F.greatest(F.col("tssd"), F.lit(0.0)) / (F.col("tn") - 1)))
-                      .alias("stddev"))
-
-
-def _current_stream(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None,
-                    cutoffs: DataFrame) -> DataFrame:
+def _current_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None, cutoffs: DataFrame) -> DataFrame:
     """Incoming rows, as a stream, of models with a cut-off, after it and at most one day late."""
     folder, glob = source_of(spark, root, "incoming")
     rows = file_stream(spark, folder, INCOMING, glob, max_files_per_trigger)
@@ -125,22 +83,29 @@ def _current_stream(spark: SparkSession, root: str, state: str, max_files_per_tr
             .withColumn("day", utc_day("event_ts")))
 
 
-def _drift_rows(partials: DataFrame, baseline: DataFrame, threshold: float) -> DataFrame:
-    """Drift rows (model_name, window_start, window_end, n_rows, drift_score, features_used, drift)
-    from per-batch partial moments of the windows in ``partials``."""
+def _drift_rows(windows: DataFrame, baseline: DataFrame, threshold: float) -> DataFrame:
+    """Drift of each window (model_name, day, n_rows and n, m, s of every feature) against its model's baseline."""
     keys = ["model_name", "day"]
-    current = combine_moments(partials, keys)
-    counts = (partials.select(*keys, "batch_id", "n_rows").distinct()
-              .groupBy(*keys).agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
+    parts = ", ".join(f"'{f}', n{i}, m{i}, s{i}" for i, f in enumerate(FEATURES))
+    current = windows.selectExpr(*keys, f"stack({len(FEATURES)}, {parts}) AS (feature, n, mean, stddev)")
     scores = drift_ops.score_drift(drift_ops.compare_profiles(baseline, current, keys), keys)
-    out = counts.join(scores, keys, "left").select(
-        "model_name", day_start("day").alias("window_start"),
-        day_start(F.date_add("day", 1)).alias("window_end"), "n_rows",
+    out = windows.select(*keys, "n_rows").join(scores, keys, "left").select(
+        "model_name", day_start("day").alias("window_start"), day_start(F.date_add("day", 1)).alias("window_end"), "n_rows",
         F.coalesce(F.col("drift_score"), F.lit(0.0)).alias("drift_score"),
         F.coalesce(F.col("features_used"), F.lit(0)).cast("int").alias("features_used"))
     return out.withColumn("drift", F.col("drift_score") > F.lit(threshold))
 
 
+def _run_windows(windows: DataFrame, state: str, updates: str, publish: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep ``windows`` in the stream's state and publish those that each micro-batch changed."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch, batch_folder(f"{state}/changed", batch_id))  # the state is read and written once
+        table_overwrite(publish(changed), batch_folder(updates, batch_id))
+
+    run_available(windows.writeStream.outputMode("update").foreachBatch(apply)
+                  .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
+
+
 def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row per key of a table of per-batch updates (``batch_id`` partitions)."""
     if not table_exists(spark, path):
@@ -160,67 +125,36 @@ def stream_drift_windows(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None, threshold: float = 0.1) -> DataFrame:
     """Drift per model and event day of newly arriving rows against the stored baseline profile.
 
-    Each micro-batch writes its partial moments, then re-combines the partials of the
-    windows it touched with the stored baseline profile and publishes their updated drift
-    under its batch folder; the newest update of each window is its current drift.
+    The newest update of each window is its current drift.
     """
-    state = out or fresh_dir(spark, "stream-drift")
     s = Signals(spark, root)
-    cutoffs = s.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
-    table_overwrite(cutoffs, f"{state}/cutoffs")
-    table_overwrite(profiles.baseline_profile(s.t.observations, s.cutoffs), f"{state}/baseline_profile")
-    cutoffs = spark.read.parquet(f"{state}/cutoffs")
+    cutoffs = s.cutoffs.where(F.col("cutoff").isNotNull())
+    state, cutoffs = state_for(out or fresh_dir(spark, "stream-drift"), cutoffs)
+    if not table_exists(spark, f"{state}/baseline_profile/_SUCCESS"):
+        table_overwrite(profiles.baseline_profile(s.t.observations, cutoffs), f"{state}/baseline_profile")
     baseline = spark.read.parquet(f"{state}/baseline_profile")
-    partial_dir = f"{state}/partials"
-    updates = f"{state}/drift"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        part = materialize(_partial_moments(batch, ["model_name", "day"], FEATURES), batch_folder(partial_dir, batch_id))
-        touched = part.select("model_name", "day").distinct()
-        partials = (spark.read.parquet(partial_dir).where(F.col("batch_id") <= batch_id)
-                    .join(touched, ["model_name", "day"], "left_semi"))
-        table_overwrite(_drift_rows(partials, baseline, threshold), batch_folder(updates, batch_id))
-
-    stream = _current_stream(spark, root, state, max_files_per_trigger, cutoffs)
-    run_available(stream.writeStream.foreachBatch(apply)
-                  .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
-    return latest_updates(spark, updates, ["model_name", "window_start"], DRIFT_SCHEMA)
+    stream = _current_stream(spark, root, max_files_per_trigger, cutoffs.select("model_name", "cutoff"))
+    values = [finite_or_null(f) for f in FEATURES]
+    windows = stream.groupBy("model_name", "day").agg(F.count(F.lit(1)).alias("n_rows"), *[
+        a for i, v in enumerate(values) for a in (F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"))])
+    _run_windows(windows, state, f"{state}/drift", lambda changed: _drift_rows(changed, baseline, threshold))
+    return latest_updates(spark, f"{state}/drift", ["model_name", "window_start"], DRIFT_SCHEMA)
 
 
 def stream_accuracy_windows(spark: SparkSession, root: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """RMSE and MAE per production model and event day on newly labelled arriving rows.
 
-    Each micro-batch writes its partial sums per window, then publishes the updated
-    accuracy of the windows it touched; the newest update of a window is its current value.
+    The newest update of each window is its current accuracy.
     """
-    state = out or fresh_dir(spark, "stream-accuracy")
     s = Signals(spark, root)
     models = (s.cutoffs.where(F.col("cutoff").isNotNull()).select("model_name", "cutoff")
               .join(registry.production_coefficients(s.t.versions, s.t.coefficients)
                     .select("model_name", "features", "weights", "intercept"), "model_name", "inner"))
-    models = materialize(models, f"{state}/models")
-    partial_dir = f"{state}/partials"
-    updates = f"{state}/accuracy"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(all_finite([*FEATURES, LABEL]))
-        scored = score_with(rows, models.drop("cutoff"))
-        e = F.col(LABEL) - F.col("prediction")
-        part = materialize(scored.groupBy("model_name", "day").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.sum(F.abs(e)).alias("sae")),
-            batch_folder(partial_dir, batch_id))
-        touched = part.select("model_name", "day").distinct()
-        g = (spark.read.parquet(partial_dir).where(F.col("batch_id") <= batch_id)
-             .join(touched, ["model_name", "day"], "left_semi")
-             .groupBy("model_name", "day").agg(F.sum("n").cast("bigint").alias("n"), F.sum("sse").alias("sse"),
-                                               F.sum("sae").alias("sae")))
-        table_overwrite(g.where(F.col("n") >= 1).select(
-            "model_name", day_start("day").alias("window_start"), day_start(F.date_add("day", 1)).alias("window_end"),
-            "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"), (F.col("sae") / F.col("n")).alias("mae")),
-            batch_folder(updates, batch_id))
-
-    stream = _current_stream(spark, root, state, max_files_per_trigger, models.select("model_name", "cutoff"))
-    run_available(stream.writeStream.foreachBatch(apply)
-                  .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
-    return latest_updates(spark, updates, ["model_name", "window_start"], ACCURACY_SCHEMA)
+    state, models = state_for(out or fresh_dir(spark, "stream-accuracy"), models)
+    stream = _current_stream(spark, root, max_files_per_trigger, models.select("model_name", "cutoff"))
+    scored = score_with(stream.where(all_finite([*FEATURES, LABEL])), models.drop("cutoff"))
+    windows = scored.groupBy("model_name", "day").agg(*regression_aggregates(LABEL, "prediction"))
+    _run_windows(windows, state, f"{state}/accuracy", lambda changed: changed.select(
+        "model_name", day_start("day").alias("window_start"), day_start(F.date_add("day", 1)).alias("window_end"), "n", "rmse", "mae"))
+    return latest_updates(spark, f"{state}/accuracy", ["model_name", "window_start"], ACCURACY_SCHEMA)

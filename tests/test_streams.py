@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from modelherd.operators.serving import serve
 from modelherd.plans import data, monitor, serving
 from modelherd.sources.tables import Tables
+from modelherd.sources.registry_store import open_registry
 from modelherd.streaming import counts, ingest, scoring, windows
+from modelherd.streaming.common import state_for
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.landing import land_rest, landing_folder
 
@@ -95,7 +97,8 @@ def test_endpoint_serves_requests_that_land_while_it_runs(spark, sf001, tmp_path
 def test_new_data_counts_stream_equals_batch_and_never_decreases(spark, landed, scratch):
     got = counts.stream_new_data_counts(spark, landed, f"{scratch}/s", max_files_per_trigger=1)
     same(got, monitor.new_data_check(spark, landed))
-    snaps = spark.read.parquet(f"{scratch}/s/counts").groupBy("model_name").agg(
+    state, _ = state_for(f"{scratch}/s", monitor.Signals(spark, landed).cutoffs.select("model_name", "cutoff"))
+    snaps = spark.read.parquet(f"{state}/counts").groupBy("model_name").agg(
         F.sort_array(F.collect_list(F.struct("batch_id", "new_rows"))).alias("h")).collect()
     for row in snaps:
         values = [x["new_rows"] for x in row["h"]]
@@ -121,8 +124,7 @@ def _exact_rank_bounds(values, q, eps=0.01):
 def test_serving_metrics_stream_matches_batch(spark, landed, scratch):
     live = windows.stream_serving_metrics(spark, landed, f"{scratch}/s", max_files_per_trigger=1)
     exact = serving.serving_metrics(spark, landed)
-    cols = ["model_name", "window_start", "window_end", "requests", "errors", "error_rate", "mean_latency_ms"]
-    same(live.select(*cols), exact.select(*cols))
+    same(live, exact)
     served = serving.served(spark, landed).where(F.col("latency_ms").isNotNull())
     lat = {}
     for r in served.select("model_name", F.window("ts", "1 minute").start.alias("ws"), "latency_ms").collect():
@@ -166,3 +168,57 @@ def test_serving_metrics_stream_resumes_after_stop(spark, sf001, tmp_path):
     live = windows.stream_serving_metrics(spark, root, state)
     cols = ["model_name", "window_start", "window_end", "requests", "errors", "error_rate", "mean_latency_ms"]
     same(live.select(*cols), serving.serving_metrics(spark, root).select(*cols))
+
+
+def test_new_cutoffs_start_counting_anew(spark, sf001, landed, tmp_path):
+    state = str(tmp_path / "state")
+    counts.stream_new_data_counts(spark, landed, state).count()
+    versions = Tables(spark, landed).versions
+    demoted = landing_folder(sf001, str(tmp_path / "later"), {"incoming": 3})
+    (tmp_path / "later" / "versions.parquet").unlink()
+    versions.withColumn("stage", F.lit("None")).write.parquet(f"{demoted}/versions.parquet")
+    same(counts.stream_new_data_counts(spark, demoted, state), monitor.new_data_check(spark, demoted))
+
+
+def _latest_by_hand(t):
+    """Each request's version, from plain loops over the registry."""
+    since = {r.run_id: r.training_ts for r in t.runs.collect() if r.training_ts}
+    versions = {}
+    for v in t.versions.collect():
+        if v.run_id in since:
+            versions.setdefault(v.model_name, []).append((v.version, since[v.run_id]))
+    return {r.request_id: max((v for v, start in versions.get(r.model_name, []) if start <= r.ts), default=None)
+            for r in t.requests.select("request_id", "model_name", "ts").distinct().collect()}
+
+
+def test_versions_registered_while_serving_answer_without_a_restart(spark, sf001, tmp_path):
+    root = landing_folder(sf001, str(tmp_path / "t"), {"requests": 3}, keep={"requests": 1})
+    state = str(tmp_path / "state")
+    store, first = open_registry(spark, root, f"{state}/registry")
+    query = scoring.start_latest_endpoint(spark, root, state, store)
+    try:
+        query.processAllAvailable()
+        early = {r.request_id: r.version for r in scoring.read_log(spark, f"{state}/inference_log").collect()}
+        top = first.versions.groupBy("model_name").agg(F.max("version").alias("version"), F.max_by("run_id", "version").alias("run_id"))
+        new = top.select("model_name", F.col("version") + 1, F.concat("run_id", F.lit("-new")), F.lit("None"), F.current_timestamp()).toDF(*first.versions.columns)
+        runs = first.runs.join(top, ["run_id", "model_name"], "left_semi").withColumn("run_id", F.concat("run_id", F.lit("-new"))).withColumn(
+            "training_ts", F.lit("2026-01-10T00:00:00Z").cast("timestamp"))
+        coefs = first.coefficients.join(top, "run_id", "left_semi").withColumn("run_id", F.concat("run_id", F.lit("-new")))
+        after = store.commit(first, "new versions", append={"versions": new, "runs": runs, "coefficients": coefs})
+        land_rest(sf001, root, "requests", 3)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    log = scoring.read_log(spark, f"{state}/inference_log").collect()
+    expected = _latest_by_hand(after.tables(root)) | early
+    assert early and {r.request_id: r.version for r in log} == expected and len(log) == len(expected)
+    assert {r.version for r in log if r.request_id not in early} - {v for v in early.values()}
+
+
+def test_latest_endpoint_answers_by_the_versions_of_each_time(spark, sf001, landed, scratch):
+    found = scoring.stream_latest_endpoint(spark, landed, f"{scratch}/s", max_files_per_trigger=2).collect()
+    expected = _latest_by_hand(Tables(spark, sf001))
+    assert {r.request_id: r.version for r in found} == expected and len(found) == len(expected)
+    assert {r.error for r in found if r.version is None} <= {"no_model", "bad_json", "bad_record"}
+    assert all((r.predictions is None) == (r.status == "error") == (r.error is not None) for r in found)
