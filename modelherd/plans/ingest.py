@@ -1,8 +1,8 @@
 """Batch ingestion of landed incoming files into observations.
 
 Files are read with the declared schema. Bad rows go to a quarantine table with
-their reason; re-deliveries are dropped; the rest are upserted by obs_id into a
-new observations snapshot. A ledger of ingested files makes a rerun over the
+their reason; re-deliveries are dropped; the rest are upserted by obs_id into a new
+observations snapshot, which shares unchanged buckets with the one before. A ledger of ingested files makes a rerun over the
 same files change nothing.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from modelherd.functions.columns import all_finite
 from modelherd.operators import quality
 from modelherd.session import fresh_dir
+from modelherd.sources.registry_store import BucketedTable
 from modelherd.sources.sinks import materialize, table_exists, table_overwrite
 from modelherd.sources.tables import FEATURES, INCOMING, LABEL, OBSERVATIONS, table_path
-from modelherd.sources.versions import latest_snapshot, next_snapshot
 
 
 def landing_report(incoming: DataFrame) -> DataFrame:
@@ -48,8 +48,17 @@ def landing_report(incoming: DataFrame) -> DataFrame:
                     (z("distinct_good") - z("superseded")).alias("applied"))
 
 
+def stored_observations(spark: SparkSession, state: str) -> BucketedTable:
+    """The observations that ingestion keeps under ``state``."""
+    return BucketedTable(spark, f"{state}/observations", "obs_id")
+
+
 def ingest(spark: SparkSession, landed: DataFrame, base_observations: DataFrame, state: str) -> DataFrame:
-    """Ingest the landed rows of files not yet in the ledger under ``state``; returns the report."""
+    """Ingest the landed rows of files not yet in the ledger under ``state``; returns the report.
+
+    Only the buckets of observations that good rows fall into are written again, and without new
+    rows nothing is.
+    """
     ledger = f"{state}/ingested_files"
     rows = landed
     if table_exists(spark, ledger):
@@ -57,16 +66,20 @@ def ingest(spark: SparkSession, landed: DataFrame, base_observations: DataFrame,
     work = f"{state}/work/{spark.sparkContext.applicationId}"
     table_overwrite(rows, f"{work}/landed")
     rows = spark.read.schema(INCOMING).parquet(f"{work}/landed")
+    observations = stored_observations(spark, state)
+    first = observations.read() is None
+    if rows.isEmpty() and not first:
+        return landing_report(rows)
     report = landing_report(rows)
     report = materialize(report, f"{work}/report")
     # One partition per landing file, replaced whole: a rerun after a failure rewrites the
     # partitions of the files it ingests instead of adding their bad rows again.
     (quality.quarantine_rows(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(f"{state}/quarantine"))
-    current = latest_snapshot(spark, f"{state}/observations")
-    base = spark.read.parquet(current) if current else base_observations
-    merged = quality.merge_upserts(base, rows)
-    table_overwrite(merged, next_snapshot(spark, f"{state}/observations"))
+    if first:
+        observations.replace(quality.merge_upserts(base_observations, rows), "start")
+    else:
+        observations.update(quality.good_rows(rows), "ingest", lambda old, new: quality.merge_upserts(base_observations.limit(0) if old is None else old, new))
     rows.select("source_file").distinct().write.mode("append").parquet(ledger)
     return report
 

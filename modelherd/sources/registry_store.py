@@ -12,11 +12,13 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modelherd.sources.sinks import table_overwrite
 from modelherd.sources.tables import SCHEMAS, Tables, table_path
 from modelherd.sources.versions import _fs
 
@@ -115,6 +117,45 @@ class RegistryStore:
         return Snapshot(self.spark, number, note, parts)
 
 
+class BucketedTable:
+    """A large table whose snapshots share every bucket of rows that did not change.
+
+    A row's bucket follows from its whole-number ``key``, and neighbouring keys share one, so new
+    rows touch few buckets. A snapshot links the folders of all buckets in one commit.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str, buckets: int = 256, keys_per_block: int = 10_000):
+        self.spark, self.key, self.buckets, self.keys_per_block = spark, key, buckets, keys_per_block
+        self.store, self.base = RegistryStore(spark, base), base.rstrip("/")
+
+    def bucket(self) -> Column:
+        return F.pmod(F.floor(F.coalesce(F.col(self.key), F.lit(0)) / F.lit(self.keys_per_block)), F.lit(self.buckets)).cast("int")
+
+    def read(self, only: Sequence[int] | None = None) -> DataFrame | None:
+        """The newest snapshot, or just some of its buckets; None when there is nothing to read."""
+        now = self.store.latest()
+        paths = [p for name, parts in now.parts.items() if only is None or int(name) in only for p in parts] if now else []
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def update(self, changes: DataFrame, note: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[int]:
+        """Replace the buckets that ``changes`` touch by ``merge(their rows, changes)``; returns their numbers.
+
+        The rows ``merge`` gives must have keys of these buckets. Without changes nothing is written.
+        """
+        touched = sorted(r[0] for r in changes.select(self.bucket()).distinct().collect())
+        if touched:
+            self.replace(merge(self.read(touched), changes), note)
+        return touched
+
+    def replace(self, rows: DataFrame, note: str) -> None:
+        """Write ``rows`` as the new content of their buckets."""
+        base, folder = self.store.latest(), f"{self.base}/buckets/{uuid.uuid4().hex}"
+        table_overwrite(rows.withColumn("bucket", self.bucket()), folder, partition_by=["bucket"])
+        fs, path = _fs(self.spark, folder)
+        found = [s.getPath().getName() for s in fs.listStatus(path)]
+        self.store.commit(base, note, link={name.split("=")[1]: [f"{folder}/{name}"] for name in found if name.startswith("bucket=")})
+
+
 def open_registry(spark: SparkSession, root: str, path: str) -> tuple[RegistryStore, Snapshot]:
     """The registry at ``path`` and its newest snapshot; a new one starts from the tables of ``root``, which stay where they are."""
     store = RegistryStore(spark, path)

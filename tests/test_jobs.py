@@ -101,9 +101,8 @@ def test_ingest_job_counts_add_up_and_rerun_changes_nothing(spark, sf001, scratc
     assert sum(r.rows for r in report) == t.incoming.count()
     for r in report:
         assert r.rows == r.quarantined + r.duplicates + r.superseded + r.applied
-    from modelherd.sources.versions import latest_snapshot
-    snap = latest_snapshot(spark, f"{state}/observations")
-    merged = spark.read.parquet(snap)
+    observations = ingest.stored_observations(spark, state)
+    merged, snapshot = observations.read(), observations.store.latest().number
     expected = data.merge_incoming_upsert(spark, sf001, f"{scratch}/m")
     expected = expected.select(*merged.columns)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
@@ -111,8 +110,22 @@ def test_ingest_job_counts_add_up_and_rerun_changes_nothing(spark, sf001, scratc
     rerun = ingest.ingest_incoming_job(spark, sf001, state).collect()
     assert rerun == []
     assert spark.read.parquet(f"{state}/quarantine").count() == q_before
-    again = spark.read.parquet(latest_snapshot(spark, f"{state}/observations"))
-    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+    assert observations.store.latest().number == snapshot
+
+
+def test_a_small_ingest_writes_few_buckets(spark, sf0001, scratch):
+    from modelherd.sources.tables import INCOMING, table_path
+
+    state, t = f"{scratch}/ingest", Tables(spark, sf0001)
+    ingest.ingest_incoming_job(spark, sf0001, state)
+    observations = ingest.stored_observations(spark, state)
+    before, rows = observations.store.latest(), observations.read().count()
+    late = spark.read.schema(INCOMING).parquet(table_path(sf0001, "incoming")).where("feature1 is not null and not isnan(feature1)").limit(1).selectExpr(
+        "5 * 10000000 + 1 as obs_id", "model_name", "1D as feature1", "2D as feature2", "3D as feature3", "target", "event_ts", "arrived_ts", "'landing/new' as source_file")
+    assert [r.applied for r in ingest.ingest(spark, late, t.observations, state).collect()] == [1]
+    after = observations.store.latest()
+    assert sum(before.parts.get(b) != p for b, p in after.parts.items()) == 1
+    assert observations.read().count() == rows + 1
 
 
 def test_serving_rerun_appends_nothing(spark, sf001, scratch):
