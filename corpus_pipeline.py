@@ -22,8 +22,9 @@ from modelherd.llm.severity import score_severity
 
 def _same_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join on id and text, so that documents which share an id, or have none, are told apart."""
+    found = found.withColumnsRenamed({"doc_id": "found id", "text_hash": "found hash"})
     text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]) & (text_hash == found["text_hash"]), how)
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found id"]) & (text_hash == found["found hash"]), how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +47,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = found.where("n_shingles > 0").groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash", F.lit(True).alias("one"))
     first = first.unionByName(found.where("n_shingles = 0").select("doc_id", "text_hash", F.lit(False).alias("one")).distinct())
-    kept = _same_text(docs, first.withColumnRenamed("doc_id", "found_id"), "inner")
-    copy = F.row_number().over(Window.partitionBy("found_id", "text_hash").orderBy("found_id"))
-    return kept.withColumn("copy number", copy).where("`copy number` = 1 or not one").select(docs.columns)
+    kept = _same_text(docs, first.withColumnRenamed("one", "one of group"), "inner")
+    copy = F.row_number().over(Window.partitionBy("found id", "found hash").orderBy("found id"))
+    return kept.withColumn("copy number", copy).where("`copy number` = 1 or not `one of group`").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = benchmark_overlaps(docs, table(spark, folder, "benchmark"))
-    return _same_text(docs, leaks.select(F.col("doc_id").alias("found_id"), "text_hash").distinct(), "left_anti")
+    return _same_text(docs, leaks.select("doc_id", "text_hash").distinct(), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
