@@ -16,7 +16,7 @@ from modelherd.llm.phrases import collocations
 from modelherd.llm.pieces import decode_pieces, encode_pieces
 from modelherd.llm.quality import quality_scores
 from modelherd.llm.repeated_text import remove_repeated_text
-from modelherd.llm.severity import SeverityModel, fit_severity, score_severity
+from modelherd.llm.severity import SeverityModel, fit_severity, labelled_texts, score_severity
 from modelherd.llm.token_counts import count_tokens
 from modelherd.llm.url_filter import judge_urls
 from modelherd.llm.vector_codes import codebook_digest, encode_vectors, with_label_error
@@ -53,8 +53,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
     """Grades: 0 not toxic, 1 toxic, 2 clearly toxic."""
-    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return fit_severity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"), split_top=True)
+    return fit_severity(labelled_texts(table(spark, folder, "documents"), table(spark, folder, "labels"), "toxic"), split_top=True)
 
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +99,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur again."""
     found = remove_repeated_text(table(spark, folder, "documents"), length=400)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelherd.llm.scratch import written
 from modelherd.llm.sharing import shared
 from modelherd.llm.words import text_blocks, word_hashes
 
@@ -79,6 +80,20 @@ def _fit(features: _Features, split: bool, penalty: float, steps: int) -> tuple[
     return weights, thresholds
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, grade: str, most_rows: int = 10_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(grade, text) of at most ``most_rows`` different labelled texts, those with the smallest hashes.
+
+    Ids and hashes settle which ones these are, so only the chosen texts are moved. Copies of a
+    text count once, with the grade that most of them have.
+    """
+    order = F.xxhash64(F.col(f"`{text}`")).alias("order")
+    known = docs.where(F.col(f"`{text}`").isNotNull()).select(F.col(f"`{doc_id}`").alias("doc_id"), order)
+    graded = labels.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{grade}`").cast("int").alias("grade")).where("grade is not null")
+    chosen = written(known.join(graded, "doc_id").groupBy("order").agg(F.mode("grade", True).alias("grade")).orderBy("order").limit(most_rows), "labelled-hashes")
+    texts = docs.select(order, F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "order")  # at most most_rows rows of two numbers
+    return written(texts.groupBy("order").agg(F.first("grade").alias("grade"), F.first("text").alias("text")).select("grade", "text"), "labelled-texts")
+
+
 def fit_severity(labelled: DataFrame, grade: str = "grade", text: str = "text", most_rows: int = 10_000, split_top: bool = False,
                  penalty: float = 1.0, steps: int = 300) -> SeverityModel:
     """Fit on at most ``most_rows`` different labelled texts, those with the smallest hashes.
