@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from modelherd.llm.scratch import written
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
+MOST_WORDS = 300_000
 _SPLIT = re.compile(r"(?<=\S) (?=\S)")
 _counters: dict[str, Callable[[list[str]], list[int]]] = {}
 
@@ -33,6 +35,7 @@ def _counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
 
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_str(content.decode())
@@ -45,12 +48,16 @@ def _counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
     if not _splits_at_spaces(content.decode()):
         return encode
 
+    count: dict[str, int] = {}
+
     def by_word(texts: list[str]) -> list[int]:
-        """Each distinct word, with the space before it, is encoded once."""
+        """Each distinct word, with the space before it, is encoded once while it is remembered."""
         pieces = [_SPLIT.split(text) for text in texts]
         heads = [p[0] for p in pieces]
-        words = list({word for p in pieces for word in p[1:]})
-        count = dict(zip(words, encode([" " + word for word in words])))
+        if len(count) > MOST_WORDS:
+            count.clear()
+        words = list({word for p in pieces for word in p[1:]} - count.keys())
+        count.update(zip(words, encode([" " + word for word in words])))
         return [first + sum(map(count.__getitem__, p[1:])) for first, p in zip(encode(heads), pieces)]
 
     return by_word
@@ -81,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, doc_id: str = "doc
             for value in batch.column("text"):
                 texts.append(value.as_py())
                 size += len(texts[-1])
-                if size > 4_000_000:
+                if size > 1_000_000:
                     counts += _counters[version](texts)
                     texts, size = [], 0
             counts += _counters[version](texts)
