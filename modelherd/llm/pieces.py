@@ -23,11 +23,21 @@ BLOCK_CHARACTERS = 200_000
 _SPACE = "▁"
 
 
-class _Places(dict):
-    """Words numbered in the order in which they are first asked for."""
+SLICE_CHARACTERS = 2_000_000
+MOST_WORDS = 400_000
+MOST_JOINS = 500_000
+
+
+class _Words(dict):
+    """Encoded words, numbered in the order in which they are first asked for; ``new`` ones have no ids yet."""
+
+    def __init__(self):
+        self.new: list[str] = []
+        self.lengths, self.first, self.flat = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def __missing__(self, word: str) -> int:
         self[word] = place = len(self)
+        self.new.append(word)
         return place
 
 
@@ -60,6 +70,7 @@ class PieceModel:
         self.sides: dict[int, tuple | None] = {}
         self.joins: dict[int, bool] = {}  # by both ids of a pair
         self.alone: set[int] = set()  # pieces that merging does make
+        self.known = _Words()
         letters = sorted(set("".join(self.names)))
         self.letters = np.array([ord(x) for x in letters], np.uint32)
         known = sorted(self.names)
@@ -183,14 +194,16 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after each other, and the bounds of each text's."""
-        place = _Places()
-        codes, counts = [], []
+        if len(self.known) > MOST_WORDS:
+            self.known = _Words()
+        if len(self.joins) > MOST_JOINS:
+            self.joins.clear()
+        known, codes, counts = self.known, [], []
         for text in texts:
-            text = self.processor.normalize(text)
-            found = self.words.findall(text)
-            codes.append(np.fromiter(map(place.__getitem__, found), np.int32, len(found)))
+            found = self.words.findall(self.processor.normalize(text))
+            codes.append(np.fromiter(map(known.__getitem__, found), np.int32, len(found)))
             counts.append(len(found))
-        lengths, flat = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        lengths, flat = [known.lengths], [known.flat]
 
         def put(words: list[str]) -> None:
             encoded = self.encode_words(words)
@@ -198,7 +211,7 @@ class PieceModel:
             flat.append(np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths[-1].sum())))
 
         some, size = [], 0
-        for word in place:
+        for word in known.new:
             some.append(word)
             size += len(word)
             if size > BLOCK_CHARACTERS:
@@ -206,11 +219,14 @@ class PieceModel:
                 some, size = [], 0
         if some:
             put(some)
-        lengths, flat = np.concatenate(lengths).astype(np.int64), np.concatenate(flat)
+        known.new = []
+        known.lengths, known.flat = np.concatenate(lengths), np.concatenate(flat)
+        known.first = np.cumsum(known.lengths, dtype=np.int64) - known.lengths
+        flat = known.flat
         code = np.concatenate(codes) if codes else np.zeros(0, np.int32)
-        each = lengths[code] if len(lengths) else np.zeros(0, np.int64)
+        each = known.lengths[code].astype(np.int64)
         ends = np.cumsum(each)
-        first = (np.cumsum(lengths) - lengths)[code] if len(lengths) else each
+        first = known.first[code]
         ids = flat[np.repeat((first - ends + each).astype(np.int32), each) + np.arange(each.sum(), dtype=np.int32)] if len(flat) else flat
         return ids, np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
 
@@ -235,8 +251,16 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "piece_ids", text: str
 
 
 def _encode_column(model: PieceModel, column: pa.Array) -> pa.Array:
-    found, bounds = model.encode(column.to_pylist())
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))
+    """The ids of a batch, encoded a few megabytes at a time."""
+    sizes = np.cumsum(np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(sizes // SLICE_CHARACTERS, prepend=0)) + 1
+    ids, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for a, b in zip([0, *cuts], [*cuts, len(column)]):
+        if a < b:
+            found, bounds = model.encode(column.slice(a, b - a).to_pylist())
+            ids.append(found.astype(np.int32))
+            ends.append(bounds[1:] + ends[-1][-1])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
 
 
 def _decode_column(model: PieceModel, column: pa.Array) -> pa.Array:
