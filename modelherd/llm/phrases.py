@@ -1,9 +1,11 @@
 """Phrases that occur more often than their parts would by chance, counted exactly.
 
 A sample of the texts proposes frequent phrases. One pass over all texts then counts these and
-their border: every other phrase whose two parts of one word less were proposed. A phrase of the
-border that turns out frequent may have frequent extensions nobody counted; if there is one, a
-further pass counts all phrases that could follow from such failures, which closes the search.
+their border: every other phrase whose two parts of one word less were proposed. Most of the
+border is rare, so this pass moves only a number for each phrase. A phrase of the border that
+turns out frequent may have frequent extensions nobody counted. A last pass counts what was
+frequent by its words, together with all phrases that could follow from such failures, which
+closes the search.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from modelherd.llm.scratch import written
 from modelherd.llm.sharing import shared
 from modelherd.llm.words import mix, text_blocks, word_hashes
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -89,12 +91,12 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[_Words]:
             yield _Words(part, edge[::2], edge[1::2], np.cumsum(part == 0x0A)[edge[::2]], text, hashes, groups[text])
 
 
-def _chosen(words: _Words, longest: int, frequent: KeyFilter, proposed: KeyFilter | None, failed: KeyFilter | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _chosen(words: _Words, longest: int, frequent: KeyFilter, proposed: KeyFilter | None, often: KeyFilter | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(size, keys, mask) of the phrases to count, for each size from 2 words on.
 
     Without ``proposed`` these are all phrases of frequent words. With it, those whose parts of
-    one word less are both proposed. With ``failed``, those that the pass before left out though
-    each part was proposed, failed there, or is itself counted now.
+    one word less are both proposed. With ``often``, those of them that it holds, and others
+    that the pass before left out though each part is itself counted now.
     """
     counted = possible = frequent.holds(words.keys(1))
     for size in range(2, longest + 1):
@@ -102,16 +104,16 @@ def _chosen(words: _Words, longest: int, frequent: KeyFilter, proposed: KeyFilte
             return
         keys, within = words.keys(size), words.within(size)
         before = counted[:-1] & counted[1:] & within
-        now = possible[:-1] & possible[1:] & within & ~before
-        yield size, keys, now if failed else before
+        if often:
+            possible = before & often.holds(keys) | possible[:-1] & possible[1:] & within & ~before
+        yield size, keys, possible if often else before
         counted = before & proposed.holds(keys) if proposed else before
-        possible = counted | now | (before & failed.holds(keys)) if failed else counted
 
 
-def _counts(texts: DataFrame, longest: int, frequent: KeyFilter | None = None, proposed: KeyFilter | None = None, failed: KeyFilter | None = None,
+def _counts(texts: DataFrame, longest: int, frequent: KeyFilter | None = None, proposed: KeyFilter | None = None, often: KeyFilter | None = None,
             spelled: bool = True) -> DataFrame:
     """Occurrences by language and phrase (of single words without ``frequent``), or by key when not ``spelled``."""
-    filters = shared(texts.sparkSession, (frequent, proposed, failed))
+    filters = shared(texts.sparkSession, (frequent, proposed, often))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,22 +136,14 @@ def _counts(texts: DataFrame, longest: int, frequent: KeyFilter | None = None, p
     return found.groupBy(*names).agg(F.sum("times").alias("times"))
 
 
-def _phrase_keys(phrases: DataFrame, absent: KeyFilter | None = None) -> DataFrame:
-    """The keys of counted phrases, leaving out those that ``absent`` holds."""
-    held = shared(phrases.sparkSession, absent)
-
+def _word_keys(words: DataFrame) -> DataFrame:
+    """The keys of single words (group, phrase)."""
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            for words in _blocks(batch):
-                first = np.flatnonzero(np.diff(words.row, prepend=-1))
-                for size in np.unique(sizes[words.row[first]]):
-                    found = words.keys(size)[first[sizes[words.row[first]] == size]]
-                    if held():
-                        found = found[~held().holds(found)]
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["key"])
+            for found in _blocks(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(1).view(np.int64))], ["key"])
 
-    return _with_body(phrases, "phrase").mapInArrow(key, "key bigint")
+    return _with_body(words.select("group", "phrase"), "phrase").mapInArrow(key, "key bigint")
 
 
 def _with_body(rows: DataFrame, text: str) -> DataFrame:
@@ -168,14 +162,11 @@ def frequent_phrases(docs: DataFrame, text: str = "text", group: str = "lang", l
     texts = _with_body(docs.select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("group"), F.col(f"`{text}`").alias("text")), "text")
     words = written(_counts(texts, 1), "word-counts")
     singles = words.where(F.col("times") >= least)
-    frequent = key_filter(_phrase_keys(singles), filter_bits)
+    frequent = key_filter(_word_keys(singles), filter_bits)
     hinted = _counts(texts.sample(sample, seed=11), longest, frequent, spelled=False).where(F.col("times") >= max(2, int(least * sample / 2)))
     proposed = key_filter(hinted.select("key"), filter_bits)
-    found = written(_counts(texts, longest, frequent, proposed).where(F.col("times") >= least), "phrase-counts")
-    failures = written(_phrase_keys(found.where(F.col("size") < longest), proposed), "border-failures")
-    if not failures.isEmpty():
-        more = _counts(texts, longest, frequent, proposed, key_filter(failures, filter_bits)).where(F.col("times") >= least)
-        found = found.unionByName(written(more, "phrase-counts"))
+    often = key_filter(_counts(texts, longest, frequent, proposed, spelled=False).where(F.col("times") >= least).select("key"), filter_bits)
+    found = written(_counts(texts, longest, frequent, proposed, often).where(F.col("times") >= least), "phrase-counts")
     return singles.unionByName(found), words.groupBy("group").agg(F.sum("times").alias("n"))
 
 
