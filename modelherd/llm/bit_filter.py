@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelherd.llm.sharing import shared
+
 PROBES = 3
 
 
@@ -37,3 +41,18 @@ def key_filter(keys: DataFrame, bits: int) -> KeyFilter:
     out = np.zeros(1 << (bits - 6), np.int64)
     out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     return KeyFilter(out.view(np.uint64))
+
+
+def rows_with_keys(rows: DataFrame, column: str, keys: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows whose bigint ``column`` is among ``keys``, and by chance a few others.
+
+    Before a join with a large table this leaves out most rows that would find nothing, without moving them.
+    """
+    held = shared(rows.sparkSession, key_filter(keys, bits))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(column).to_numpy(zero_copy_only=False).astype(np.int64)
+            yield batch.filter(pa.array(held().holds(values.view(np.uint64))))
+
+    return rows.mapInArrow(choose, rows.schema)

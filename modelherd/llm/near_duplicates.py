@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelherd.llm.bit_filter import rows_with_keys
 from modelherd.llm.components import connected_components
 from modelherd.llm.groups import whole_groups
 from modelherd.llm.scratch import written
@@ -235,7 +236,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     clusters = connected_components(_candidate_links(sets, least), "clusters")
     clusters = written(clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(
         sets.select("set_key", "n_shingles", "sample.*"), "set_key"), "cluster-members")
-    texts = source.join(clusters, source.doc_id.eqNullSafe(clusters.doc_id) & (source.text_hash == clusters.text_hash))
+    likely = rows_with_keys(source, "text_hash", clusters.select(F.col("text_hash").alias("key")))
+    texts = likely.join(clusters, likely.doc_id.eqNullSafe(clusters.doc_id) & (likely.text_hash == clusters.text_hash))
     weights = clusters.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
     full = written(texts.select("cluster", "set_key", "body").mapInArrow(_full_sets(words), "cluster binary, set_key binary, shingles binary")
                    .join(weights, "cluster"), "full-sets")
