@@ -62,6 +62,18 @@ def test_large_nodes_and_clusters_give_the_same_groups(spark, monkeypatch):
     assert result(spark, rows, 3, 85) == brute_force(rows, 3, 85)
 
 
+def test_texts_with_a_common_passage_form_no_cluster(spark, monkeypatch):
+    draw = random.Random(8)  # invented words
+    word = lambda: "".join(draw.choice("abcdeü") for _ in range(8))
+    passage = " ".join(word() for _ in range(60))
+    rows = [(i, passage + " " + " ".join(word() for _ in range(60))) for i in range(200)]
+    tables, written = {}, nd.written
+    monkeypatch.setattr(nd, "LEAF_SETS", 8)
+    monkeypatch.setattr(nd, "written", lambda df, label: tables.setdefault(label, written(df, label)) if label == "cluster-members" else written(df, label))
+    assert [(i, c) for i, _, c in result(spark, rows, 3, 85)] == [(i, i) for i in range(200)]
+    assert tables["cluster-members"].count() == 0
+
+
 def test_repeated_rows_and_ids_and_empty_tables(spark):
     text = "some words that come again and again in a row"
     docs = spark.createDataFrame([(7, text), (7, text), (7, "other"), (None, text), (3, text), (None, "alone")], "doc_id long, text string")
