@@ -236,3 +236,14 @@ def test_registry_commits_are_whole_and_refuse_stale_changes(spark, scratch):
     for i in range(25):
         second = store.commit(second, f"more {i}", append={"models": frame(f"x{i}")})
     assert len(names(store.latest())) == 27 and len(second.parts["models"]) <= 20
+
+
+def test_many_tasks_write_the_folders_of_many_models(spark, scratch):
+    rows = spark.range(60 * 12).selectExpr(
+        "id as obs_id", "concat('m', id % 60) as model_name", "double(id % 7) as feature1", "double(id % 5) as feature2", "double(id % 3) as feature3",
+        "double(id % 11) as target", "if(id < 60 * 8, 'train', 'test') as split")
+    results = training.fit_and_evaluate(rows, scratch, "tag")
+    assert results.count() == 60
+    saved = [name for run in os.listdir(f"{scratch}/models") if run.startswith("run=") for name in os.listdir(f"{scratch}/models/{run}") if name.startswith("part-")]
+    assert len(saved) == 60
+    assert len({name.split("-")[1] for name in saved}) > 4
