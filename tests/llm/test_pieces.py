@@ -1,9 +1,10 @@
 import os
+import random
 
 import pytest
 import sentencepiece
 
-from modelherd.llm.pieces import decode_pieces, encode_pieces
+from modelherd.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = [None, "", " ", "  two  spaces ", "a\n\n\tb\r\nc", "日本語の文 🎉", "\x00\x01", "x" * 3000, "the" * 200, "12345 " * 100, "=-=-" * 50, "▁ under", "Ünï cödé, e.g. this."]
@@ -26,3 +27,17 @@ def test_a_taken_column_name_is_refused(spark):
     with pytest.raises(ValueError):
         encode_pieces(docs, MODEL)
     assert encode_pieces(docs.limit(0), MODEL, ids="other").count() == 0
+
+
+def test_all_words_advance_together(monkeypatch):
+    draw = random.Random(3)
+    words = ["▁" + "".join(draw.choices("abcdeinorst日🎉", k=draw.randint(1, 12))) for _ in range(2000)]  # made up for the test
+    with open(MODEL, "rb") as file:
+        model = PieceModel(file.read())
+    steps, apart = [], model._apart
+    monkeypatch.setattr(model, "_apart", lambda *pair: steps.append(1) or apart(*pair))
+    lengths, ids = model.encode_words(words)
+    assert len(steps) <= 13
+    expected = [model.processor.encode(word[1:]) for word in words]
+    assert lengths.tolist() == [len(x) for x in expected]
+    assert ids.tolist() == sum(expected, [])
