@@ -1,9 +1,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
+from modelherd.llm import pieces
 from modelherd.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -41,3 +43,20 @@ def test_all_words_advance_together(monkeypatch):
     expected = [model.processor.encode(word[1:]) for word in words]
     assert lengths.tolist() == [len(x) for x in expected]
     assert ids.tolist() == sum(expected, [])
+
+
+def test_a_large_batch_goes_on_in_small_slices(monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE_SIZE", 100)
+    texts = [None, "", "a" * 30, "b" * 250, None, *["some words"] * 50]
+    for column in (pa.array(texts), pa.array([None if x is None else [7] * len(x) for x in texts], pa.list_(pa.int32()))):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), column], ["id", "given"])
+        found = list(pieces._slices(batch.slice(1), "given"))
+        assert [x for some in found for x in some.column("id").to_pylist()] == list(range(1, len(texts)))
+        assert all(some.num_rows == 1 or sum(len(x or "") for x in some.column("given").to_pylist()[1:]) <= 100 for some in found)
+
+
+def test_null_ids_and_texts_in_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, None, None), (2, "the end", [5]), (3, "", [])], "id int, body string, ids array<int>")
+    rows = decode_pieces(encode_pieces(docs, MODEL, "body", "new ids"), MODEL, "ids").orderBy("id").collect()
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert [tuple(row) for row in rows] == [(1, None, None, [], ""), (2, "the end", [5], library.encode("the end"), library.decode([5])), (3, "", [], [], "")]
