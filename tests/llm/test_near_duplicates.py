@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from modelherd.llm import near_duplicates as nd
@@ -80,3 +81,12 @@ def test_repeated_rows_and_ids_and_empty_tables(spark):
     found = sorted((str(r.doc_id), str(r.component_id)) for r in nd.near_duplicates(docs).collect())
     assert found == [("3", "3"), ("7", "3"), ("7", "3"), ("7", "7"), ("None", "3"), ("None", "None")]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_sketches_agree_in_the_share_of_common_shingles():
+    draw = np.random.default_rng(4)
+    shingles = draw.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    a, b = (nd._minima(x, nd._SKETCH_FACTORS).astype(np.uint8) for x in (high[:2700], high[300:]))
+    assert a.shape == (nd.SKETCH,) and abs(np.mean(a == b) - 0.8) < 0.12
+    assert (nd._minima(shingles, nd._BRANCH_FACTORS) == [(shingles * f).min() for f in nd._BRANCH_FACTORS[:, 0]]).all()
