@@ -5,11 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from modelherd.llm.bit_filter import key_filter
-from modelherd.llm.phrases import collocations, frequent_phrases
+from modelherd.llm.phrases import _blocks, _chosen, collocations, frequent_phrases
 
 
 def counted(rows):
@@ -75,3 +76,26 @@ def test_a_full_filter_still_holds_every_key(spark):
     assert key_filter(table, 8).holds(keys.view(np.uint64)).all()
     wide = key_filter(table, 20)
     assert wide.holds(keys.view(np.uint64)).all() and wide.holds(np.arange(10**5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).mean() < 0.001
+
+
+class Chosen:
+    """A filter of exactly these keys that remembers how many it was asked about."""
+
+    def __init__(self, keys):
+        self.keys, self.asked = keys, 0
+
+    def holds(self, keys):
+        self.asked += len(keys)
+        return np.isin(keys, self.keys)
+
+
+def test_longer_phrases_are_looked_up_only_where_their_parts_passed():
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([b"a b c d. a b d a b\n"])], ["group_key", "body"])
+    words, = _blocks(batch)
+    spelled = lambda size, mask: words.spelled(np.flatnonzero(mask), size).to_pylist()
+    pairs = Chosen(words.keys(2)[[0, 1]])  # "a b" and "b c"
+    assert [(size, spelled(size, mask)) for size, _, mask in _chosen(words, 4, pairs, None, None, known=2)] == [(3, ["a b c"]), (4, [])]
+    proposed = Chosen(words.keys(2)[[0, 1]])
+    found = {size: spelled(size, mask) for size, _, mask in _chosen(words, 4, Chosen(words.keys(1)), proposed, None)}
+    assert found == {2: ["a b", "b c", "c d", "a b", "b d", "d a", "a b"], 3: ["a b c"], 4: []}
+    assert proposed.asked == 8
