Count tokens of plain words without a whole encoding (op8_token_counts)

Symptom: Counting tokens took 746 CPU seconds a GB on 0.51 GB of texts, 695 of them in Python.
Evidence: Most of that went into words not yet remembered, each given a whole encoding with offsets and masks only to count its tokens.
Fix: A word of Latin letters with at most one mark after it goes to the tokenizer's model directly; all others are encoded as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 507 -> 518 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4748 -> 3673 s, shuffle 7.15 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 268 -> 201 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -15,9 +16,13 @@ from pyspark.sql import functions as F
 
 from modelherd.llm.scratch import written
 
+if TYPE_CHECKING:
+    import tokenizers
+
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 MOST_WORDS = 300_000
 _SPLIT = re.compile(r"(?<=\S) (?=\S)")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 _counters: dict[str, Callable[[list[str]], list[int]]] = {}
 
 
@@ -29,6 +34,25 @@ def _splits_at_spaces(tokenizer: str) -> bool:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", [])))
 
 
+def _plain_counter(tokenizer: tokenizers.Tokenizer) -> Callable[[str], int | None]:
+    """Counts the tokens of a word of Latin letters, with the space before it and perhaps one mark after it, and no others.
+
+    The byte-level split always parts such a word into its letters and its mark. Given to the model
+    directly they take a fraction of the time of a whole encoding with its offsets and masks.
+    """
+    tokens, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+    if any(_PLAIN.fullmatch("x" + t.content) for t in tokenizer.get_added_tokens_decoder().values()):
+        return lambda word: None  # an added token may stand inside a plain word
+    spelling = {code: split(chr(code))[0][0] for code in (ord(" "), *range(0xC0, 0x100))}
+
+    def count(word: str) -> int | None:
+        if found := _PLAIN.fullmatch(word):
+            letters, mark = found.groups()
+            return len(tokens(f" {letters}".translate(spelling))) + (len(tokens(mark)) if mark else 0)
+
+    return count
+
+
 def _counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
     if name.endswith(".model"):
         import sentencepiece
@@ -49,6 +73,7 @@ def _counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
         return encode
 
     count: dict[str, int] = {}
+    plain = _plain_counter(tokenizer)
 
     def by_word(texts: list[str]) -> list[int]:
         """Each distinct word, with the space before it, is encoded once while it is remembered."""
@@ -56,8 +81,10 @@ def _counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
         heads = [p[0] for p in pieces]
         if len(count) > MOST_WORDS:
             count.clear()
-        words = list({word for p in pieces for word in p[1:]} - count.keys())
-        count.update(zip(words, encode([" " + word for word in words])))
+        words = {word for p in pieces for word in p[1:]} - count.keys()
+        count.update((word, n) for word in words if (n := plain(word)))
+        others = list(words - count.keys())
+        count.update(zip(others, encode([" " + word for word in others])))
         return [first + sum(map(count.__getitem__, p[1:])) for first, p in zip(encode(heads), pieces)]
 
     return by_word
