Make the profile folders of a baseline by many tasks (baseline_snapshot)

Symptom: One task made the profile folders of all 265 runs, which took it 2.6 to 3 s, while the median task of most other stages takes well under a second.
Evidence: The profile has three rows a run, so adaptive execution, which goes by bytes, left them all to one task, and its time grows with the number of models.
Fix: Folders of few rows are dealt over as many tasks as a shuffle has partitions; training rows are still balanced by bytes.
Effect: at 1 GB of input CPU 436 -> 417 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1350 -> 1252 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 153 -> 36 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 445 -> 457 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 45 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -145,7 +145,7 @@ def baseline_snapshot(spark: SparkSession, root: str, out: str | None = None) ->
     full = grid.join(prof, ["model_name", "run_id", "feature"], "left").select(
         "model_name", "run_id", "feature", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         "mean", "stddev")
-    return materialize(full, f"{folder}/profile", partition_by=["run_id"]).select(
+    return materialize(full, f"{folder}/profile", partition_by=["run_id"], few_rows=True).select(
         "model_name", "run_id", "feature", "n", "mean", "stddev")
 
 

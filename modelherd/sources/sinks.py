@@ -6,27 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                    few_rows: bool = False) -> None:
     """Replace the table at ``path`` (the folder is written whole by one job).
 
     Partitioned rows are first brought together by partition, so that a small one becomes one
-    file; a hot one is split into several again.
+    file; a hot one is split into several again. Where each partition has only a ``few_rows``,
+    the folders are what takes time, and they are dealt over all tasks (see :func:`over_tasks`).
     """
     if partition_by:
-        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        df = over_tasks(df, *partition_by) if few_rows else df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def over_tasks(df: DataFrame, column: str) -> DataFrame:
-    """``df``, of few rows per value of ``column``, dealt over as many tasks as a shuffle has partitions.
+def over_tasks(df: DataFrame, *columns: str) -> DataFrame:
+    """``df``, of few rows per value of ``columns``, dealt over as many tasks as a shuffle has partitions.
 
     For tables with a folder per value: making a folder takes longer than writing its rows, but
     adaptive execution goes by bytes and would leave thousands of them to one task.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -59,13 +61,14 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None, few_rows: bool = False) -> DataFrame:
     """Write ``df`` to ``path`` in the shared folder and read it back with the same schema.
 
     This cuts the lineage (later actions read the written files instead of recomputing
-    the plan) and works for empty results, whose files carry no schema to infer.
+    the plan) and works for empty results, whose files carry no schema to infer. See
+    :func:`table_overwrite` for partitions of ``few_rows``.
     """
-    table_overwrite(df, path, partition_by=partition_by)
+    table_overwrite(df, path, partition_by=partition_by, few_rows=few_rows)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
